@@ -81,22 +81,35 @@ def account_metrics(account_stg: DataFrame, rel_summary: DataFrame, as_of) -> Da
     return with_account_metrics(joined, as_of).select("account_id", *ACCOUNT_METRIC_COLUMNS)
 
 
-def account_dimension_keys(account_stg: DataFrame, product_stg: DataFrame,
-                           branch_stg: DataFrame) -> DataFrame:
-    """Accounts whose product and home branch exist, with their attributes.
-
-    Product and branch are small reference tables; the planner broadcasts them
-    when their measured size is under the broadcast threshold and falls back to
-    a shuffle join otherwise.
-    """
-    product = product_stg.select(
+def product_attributes(product_stg: DataFrame) -> DataFrame:
+    return product_stg.select(
         "product_id", "product_code", "product_name", "product_category",
         "product_type", "interest_bearing_flag", "secured_flag",
         F.col("active_flag").alias("product_active_flag"))
-    branch = branch_stg.select("branch_id", "branch_name")
-    return (account_stg
-            .join(product, "product_id", "inner")
-            .join(branch, "branch_id", "inner"))
+
+
+def with_account_dimensions(rows: DataFrame, product_stg: DataFrame,
+                            branch_stg: DataFrame, product_columns=None,
+                            branch_columns=("branch_name",)) -> DataFrame:
+    """Keep rows whose ``product_id`` and ``branch_id`` exist, adding product
+    and branch attributes.
+
+    Product and branch are small reference tables joined last, after any join
+    to a larger table, so the planner can broadcast each by its measured size
+    (falling back to a shuffle join above the threshold) and the large side is
+    never shuffled for them.
+    """
+    product = product_attributes(product_stg)
+    if product_columns is not None:
+        product = product.select("product_id", *product_columns)
+    branch = branch_stg.select("branch_id", *branch_columns)
+    return rows.join(product, "product_id", "inner").join(branch, "branch_id", "inner")
+
+
+def account_dimension_keys(account_stg: DataFrame, product_stg: DataFrame,
+                           branch_stg: DataFrame) -> DataFrame:
+    """Accounts whose product and home branch exist, with their attributes."""
+    return with_account_dimensions(account_stg, product_stg, branch_stg)
 
 
 def int_account(account_stg: DataFrame, product_stg: DataFrame,

@@ -100,10 +100,12 @@ def loan_metrics(loan_stg: DataFrame, payment_summary: DataFrame, as_of) -> Data
     return with_loan_metrics(joined, as_of).select("loan_id", *LOAN_METRIC_COLUMNS)
 
 
-def loan_parties(loan_stg: DataFrame, customer_stg: DataFrame,
+def loan_parties(loan_rows: DataFrame, customer_stg: DataFrame,
                  product_stg: DataFrame, branch_stg: DataFrame) -> DataFrame:
-    """Loans whose own customer, product and branch exist, with borrower,
-    product and branch attributes."""
+    """Rows carrying a loan's own customer_id, product_id and branch_id (loans,
+    or payments joined to their loan), kept when all three exist, with
+    borrower, product and branch attributes. The larger input comes first and
+    each smaller one is joined by its own measured size."""
     customers = customer_stg.select(
         "customer_id", F.col("customer_id").alias("customer_number"),
         "first_name", "last_name",
@@ -113,10 +115,10 @@ def loan_parties(loan_stg: DataFrame, customer_stg: DataFrame,
         "product_type", "interest_bearing_flag", "secured_flag",
         F.col("active_flag").alias("product_active_flag"))
     branches = branch_stg.select("branch_id", "branch_name")
-    return (loan_stg
+    return (loan_rows
+            .join(customers, "customer_id", "inner")
             .join(products, "product_id", "inner")
-            .join(branches, "branch_id", "inner")
-            .join(customers, "customer_id", "inner"))
+            .join(branches, "branch_id", "inner"))
 
 
 def int_loan(loan_stg: DataFrame, customer_stg: DataFrame, product_stg: DataFrame,

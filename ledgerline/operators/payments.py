@@ -97,28 +97,30 @@ def payment_metrics(payment_stg: DataFrame, as_of) -> DataFrame:
         "loan_payment_id", "loan_id", *PAYMENT_METRIC_COLUMNS)
 
 
-def _payments_with_loans(payment_stg: DataFrame, loans: DataFrame, as_of) -> DataFrame:
-    payments = payment_stg.withColumnsRenamed({"created_ts": "payment_created_ts",
-                                               "updated_ts": "payment_updated_ts"})
-    return with_payment_metrics(payments.join(loans, "loan_id", "inner"), as_of)
-
-
 def int_loan_payment(payment_stg: DataFrame, loan_stg: DataFrame,
                      customer_stg: DataFrame, product_stg: DataFrame,
                      branch_stg: DataFrame, as_of) -> DataFrame:
     """The 57-column intermediate payment view: payments of loans whose
     customer, product and branch exist."""
-    loans = (loan_parties(loan_stg, customer_stg, product_stg, branch_stg)
-             .drop("created_ts", "updated_ts", "interest_bearing_flag",
-                   "product_active_flag")
+    loans = (loan_stg.drop("created_ts", "updated_ts")
              .withColumnRenamed("days_past_due", "loan_days_past_due"))
-    return _payments_with_loans(payment_stg, loans, as_of).select(*INT_PAYMENT_COLUMNS)
+    payments = payment_stg.withColumnsRenamed({"created_ts": "payment_created_ts",
+                                               "updated_ts": "payment_updated_ts"})
+    joined = loan_parties(payments.join(loans, "loan_id", "inner"), customer_stg,
+                          product_stg, branch_stg)
+    return with_payment_metrics(joined, as_of).select(*INT_PAYMENT_COLUMNS)
 
 
 def fct_loan_payment(payment_stg: DataFrame, loan_stg: DataFrame,
                      customer_stg: DataFrame, product_stg: DataFrame,
                      branch_stg: DataFrame, as_of) -> DataFrame:
     """The payment fact: 35 columns per payment of a fully known loan."""
-    loans = loan_parties(loan_stg, customer_stg, product_stg, branch_stg).select(
-        "loan_id", "customer_id", "product_id", "branch_id")
-    return _payments_with_loans(payment_stg, loans, as_of).select(*FCT_PAYMENT_COLUMNS)
+    payments = payment_stg.withColumnsRenamed({"created_ts": "payment_created_ts",
+                                               "updated_ts": "payment_updated_ts"})
+    loans = loan_stg.select("loan_id", "customer_id", "product_id", "branch_id")
+    joined = payments.join(loans, "loan_id", "inner")
+    return with_payment_metrics(
+        joined.join(customer_stg.select("customer_id"), "customer_id", "inner")
+        .join(product_stg.select("product_id"), "product_id", "inner")
+        .join(branch_stg.select("branch_id"), "branch_id", "inner"), as_of
+    ).select(*FCT_PAYMENT_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.classify import EXCEPTION_STATUSES, transaction_category
 from ledgerline.functions.logic import flag
-from ledgerline.operators.accounts import account_dimension_keys
+from ledgerline.operators.accounts import with_account_dimensions
 
 FCT_TRANSACTION_COLUMNS = (
     "transaction_id", "account_id", "product_id", "account_branch_id",
@@ -83,10 +83,11 @@ def fct_account_transaction(txn_stg: DataFrame, account_stg: DataFrame,
                             product_stg: DataFrame, branch_stg: DataFrame) -> DataFrame:
     """The transaction fact: transactions of accounts whose product and home
     branch exist, repeated deliveries kept."""
-    accounts = account_dimension_keys(account_stg, product_stg, branch_stg).select(
-        "account_id", "product_id", F.col("branch_id").alias("account_branch_id"))
-    return (transaction_measures(txn_stg)
-            .join(accounts, "account_id", "inner")
+    accounts = account_stg.select("account_id", "product_id", "branch_id")
+    joined = transaction_measures(txn_stg).join(accounts, "account_id", "inner")
+    return (with_account_dimensions(joined, product_stg, branch_stg, product_columns=(),
+                                    branch_columns=())
+            .withColumnRenamed("branch_id", "account_branch_id")
             .select(*FCT_TRANSACTION_COLUMNS))
 
 
@@ -94,24 +95,24 @@ def int_account_transaction(txn_stg: DataFrame, account_stg: DataFrame,
                             product_stg: DataFrame, branch_stg: DataFrame) -> DataFrame:
     """The 51-column intermediate view: the fact plus current account and
     product attributes and both branch roles."""
-    accounts = account_dimension_keys(account_stg, product_stg, branch_stg).select(
-        "account_id", "account_number", "product_id",
-        F.col("branch_id").alias("account_branch_id"), "account_status",
+    accounts = account_stg.select(
+        "account_id", "account_number", "product_id", "branch_id", "account_status",
         F.col("open_date").alias("account_open_date"),
         F.col("close_date").alias("account_close_date"),
         "current_balance", "available_balance",
         F.col("interest_rate").alias("account_interest_rate"),
-        "overdraft_limit", "last_activity_date", "statement_cycle",
-        "product_code", "product_name", "product_category", "product_type",
-        "interest_bearing_flag", "product_active_flag",
-        F.col("branch_id").alias("account_branch_code"),
-        F.col("branch_name").alias("account_branch_name"),
-    )
+        "overdraft_limit", "last_activity_date", "statement_cycle")
     txn_branch = branch_stg.select(
         F.col("branch_id").alias("transaction_branch_id"),
         F.col("branch_id").alias("transaction_branch_code"),
         F.col("branch_name").alias("transaction_branch_name"))
-    return (transaction_measures(txn_stg)
-            .join(accounts, "account_id", "inner")
+    joined = transaction_measures(txn_stg).join(accounts, "account_id", "inner")
+    return (with_account_dimensions(
+                joined, product_stg, branch_stg,
+                product_columns=("product_code", "product_name", "product_category",
+                                 "product_type", "interest_bearing_flag", "product_active_flag"))
+            .withColumns({"account_branch_id": F.col("branch_id"),
+                          "account_branch_code": F.col("branch_id"),
+                          "account_branch_name": F.col("branch_name")})
             .join(txn_branch, "transaction_branch_id", "left")
             .select(*INT_TRANSACTION_COLUMNS))

@@ -59,8 +59,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as a folder of UTF-8 CSV files with a header line; dates
-    as yyyy-MM-dd, timestamps to the second, NULL as an empty field. Returns
-    the number of data rows, counted while writing."""
+    as yyyy-MM-dd, timestamps to the second, NULL as an empty field, text
+    kept exactly (the writer would otherwise trim outer spaces). Returns the
+    number of data rows, counted while writing."""
     obs = Observation()
     (csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite")
@@ -70,6 +71,8 @@ def export_csv(df: DataFrame, path: str) -> int:
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return obs.get["rows"]
 

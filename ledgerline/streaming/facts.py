@@ -18,8 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators import payments, staging, transactions
-from ledgerline.operators.accounts import account_dimension_keys
-from ledgerline.operators.loans import loan_parties
 from ledgerline.sources.declared import TABLES
 from ledgerline.sources.loading import extract_pattern
 from ledgerline.sources.tables import RawTables
@@ -46,29 +44,20 @@ def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition: str,
 def transaction_fact_stream(spark: SparkSession, landing_dir: str, lookup_dir: str) -> DataFrame:
     """The streaming transaction fact: staged feed rows of known accounts."""
     raw = RawTables(spark, lookup_dir)
-    accounts = account_dimension_keys(
-        staging.stg_account(raw.account), staging.stg_product(raw.product),
-        staging.stg_branch(raw.branch)).select("account_id", "product_id",
-                                               "branch_id")
     feed = staging.stg_account_transaction(read_feed(spark, landing_dir, "account_transaction"))
-    return (transactions.transaction_measures(feed)
-            .join(accounts.withColumnRenamed("branch_id", "account_branch_id"),
-                  "account_id", "inner")
-            .select(*transactions.FCT_TRANSACTION_COLUMNS))
+    return transactions.fct_account_transaction(
+        feed, staging.stg_account(raw.account), staging.stg_product(raw.product),
+        staging.stg_branch(raw.branch))
 
 
 def payment_fact_stream(spark: SparkSession, landing_dir: str, lookup_dir: str,
                         as_of=DEFAULT_AS_OF) -> DataFrame:
     """The streaming payment fact: staged payments of fully known loans."""
     raw = RawTables(spark, lookup_dir)
-    loans = loan_parties(staging.stg_loan(raw.loan), staging.stg_customer(raw.customer),
-                         staging.stg_product(raw.product), staging.stg_branch(raw.branch)
-                         ).select("loan_id", "customer_id", "product_id", "branch_id")
     feed = staging.stg_loan_payment(read_feed(spark, landing_dir, "loan_payment"))
-    feed = feed.withColumnsRenamed({"created_ts": "payment_created_ts",
-                                    "updated_ts": "payment_updated_ts"})
-    return (payments.with_payment_metrics(feed.join(loans, "loan_id", "inner"), as_of)
-            .select(*payments.FCT_PAYMENT_COLUMNS))
+    return payments.fct_loan_payment(
+        feed, staging.stg_loan(raw.loan), staging.stg_customer(raw.customer),
+        staging.stg_product(raw.product), staging.stg_branch(raw.branch), as_of)
 
 
 def start_transaction_facts(spark: SparkSession, landing_dir: str, lookup_dir: str,
