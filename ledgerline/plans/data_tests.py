@@ -8,8 +8,8 @@ Four kinds of test, all ignoring NULLs except not_null itself:
   comparison; booleans and integers by value);
 * ``relationships``: child rows whose non-NULL key has no parent key.
 
-Row-level tests of one model share one scan and one aggregate; unique and
-relationship tests are an aggregate or anti join each. All tests form one
+Tests of one kind on one model share one pass; all relationship tests share
+one anti join. All tests form one
 union, so a run is one Spark job and reports every test, passing or not.
 """
 
@@ -153,22 +153,22 @@ def _stacked(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
 def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
     """Evaluate ``tests`` over ``models`` (name -> DataFrame); one row per test.
 
-    Per model, the not_null and accepted_values tests are one aggregate and
-    the unique tests one grouping of stacked (column, value) pairs. All
-    relationship tests together are one anti join of stacked (test, key)
-    pairs against the parents' keys.
+    Per model, the not_null tests are one aggregate, the accepted_values tests
+    one pass over stacked (column, offending value) pairs, and the unique tests
+    one grouping of stacked (column, value) pairs. All relationship tests
+    together are one anti join of stacked (test, key) pairs against the
+    parents' keys. No step expands rows once per distinct aggregate.
     """
     spark = next(iter(models.values())).sparkSession
-    row_level: dict[str, list[tuple[str, str, F.Column]]] = {}
+    not_null: dict[str, list[str]] = {}
+    accepted: dict[str, list[tuple[str, tuple]]] = {}
     unique: dict[str, list[str]] = {}
     links: list[tuple[int, str, str, str, str]] = []
     for model, column, test, arg in tests:
-        c = F.col(column)
         if test == "not_null":
-            row_level.setdefault(model, []).append((column, test, F.count_if(c.isNull())))
+            not_null.setdefault(model, []).append(column)
         elif test == "accepted_values":
-            outside = F.when(c.isNotNull() & ~c.isin(*arg), c)
-            row_level.setdefault(model, []).append((column, test, F.count_distinct(outside)))
+            accepted.setdefault(model, []).append((column, arg))
         elif test == "unique":
             unique.setdefault(model, []).append(column)
         elif test == "relationships":
@@ -177,12 +177,31 @@ def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFr
             raise ValueError(f"unknown test kind {test!r}")
 
     frames = []
-    for model, items in row_level.items():
-        aggregates = [agg.alias(f"_{i}") for i, (_, _, agg) in enumerate(items)]
-        one_row = models[model].agg(*aggregates)
+    for model, columns in not_null.items():
+        one_row = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}")
+                                      for i, c in enumerate(columns)])
         frames.append(one_row.select(F.explode(F.array(*[
-            F.struct(*_result(model, column, test, F.col(f"_{i}")))
-            for i, (column, test, _) in enumerate(items)])).alias("r")).select("r.*"))
+            F.struct(*_result(model, c, "not_null", F.col(f"_{i}")))
+            for i, c in enumerate(columns)])).alias("r")).select("r.*"))
+
+    # Values outside their lists are rare; only they are stacked and counted,
+    # so the check is one filtered pass, not one distinct aggregate per column.
+    declared_values = spark.createDataFrame(
+        [(m, c, "accepted_values") for m, items in accepted.items() for c, _ in items],
+        "model string, column_name string, test string")
+    outside = union_all([
+        models[m].select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"),
+                     F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed),
+                            F.col(c).cast("string")).alias("value"))
+            for c, allowed in items])))
+        .filter(F.col("value").isNotNull()).distinct()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("failures"))
+        .withColumn("model", F.lit(m))
+        for m, items in accepted.items()])
+    frames.append(declared_values.join(outside, ["model", "column_name"], "left")
+                  .select("model", "column_name", "test",
+                          F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
 
     declared = spark.createDataFrame(
         [(m, c, "unique") for m, cols in unique.items() for c in cols],

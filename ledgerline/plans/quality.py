@@ -115,9 +115,11 @@ def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
     Written under ``target_dir`` (a new folder in the shared checkpoint folder
     by default): ``violations``, ``quarantine_labels``, ``scorecard``, and per
-    table ``valid/<table>`` and ``quarantined/<table>`` (the latter with its
-    failed rules). The rule results are written once and read back, so the
-    splits do not recompute the rules. Row counts are observed while writing.
+    table ``rows/<table>`` partitioned by ``row_state``: the folder
+    ``row_state=valid`` holds the valid rows and ``row_state=quarantined`` the
+    quarantined ones with their failed rules. The rule results are written
+    once and read back, so the split does not recompute the rules; each
+    table is split in one pass, with its counts observed while writing.
     Returns rows checked, quarantined and valid per table.
     """
     target = target_dir or run_dir(spark, "quality_rules_run")
@@ -135,14 +137,14 @@ def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     for name, decl in TABLES.items():
         bad = (labels.filter((F.col("table_name") == name) & F.col("quarantined"))
                .select(F.col("record_id").alias(decl.key), "failed_rules"))
-        checked, quarantined = Observation(), Observation()
-        (raw[name].observe(checked, F.count(F.lit(1)).alias("rows"))
-         .join(bad, decl.key, "left_anti")
-         .write.mode("overwrite").parquet(os.path.join(target, "valid", name)))
-        (raw[name].join(bad, decl.key, "inner")
-         .observe(quarantined, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(os.path.join(target, "quarantined", name)))
-        n_checked, n_bad = checked.get["rows"], quarantined.get["rows"]
+        counts = Observation()
+        held = F.col("failed_rules").isNotNull()
+        (raw[name].join(bad, decl.key, "left")
+         .withColumn("row_state", F.when(held, "quarantined").otherwise("valid"))
+         .observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(held).alias("held"))
+         .write.mode("overwrite").partitionBy("row_state")
+         .parquet(os.path.join(target, "rows", name)))
+        n_checked, n_bad = counts.get["rows"], counts.get["held"]
         summary.append((name, n_checked, n_bad, n_checked - n_bad))
     return spark.createDataFrame(
         summary, "table_name string, rows_checked bigint, quarantined_rows bigint, "

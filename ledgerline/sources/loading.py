@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +52,15 @@ def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_d
     target = os.path.join(raw_dir, decl.name)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # Validated first and written after: keep the batch for the second pass.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         stats = batch.agg(F.count(F.lit(1)).alias("rows"),
                           F.count_if(violating_rows(batch, decl)).alias("bad")).first()
         rows, bad = stats["rows"], stats["bad"]
         if rows and bad == 0:
             (batch.write.mode("overwrite")
              .parquet(os.path.join(target, f"load_batch={batch_id}")))
+        batch.unpersist()
         with lock:
             results.append((decl.name, rows, bad, bad == 0, rows if bad == 0 else 0))
 

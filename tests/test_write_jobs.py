@@ -128,10 +128,12 @@ def test_quality_run_counts_match_rule_results(spark):
         bad = sum(k in ids for k in keys)
         assert (summary[name].rows_checked, summary[name].quarantined_rows,
                 summary[name].valid_rows) == (len(keys), bad, len(keys) - bad)
-        valid = spark.read.parquet(os.path.join(out, "valid", name)).count()
-        held = spark.read.parquet(os.path.join(out, "quarantined", name))
-        assert valid == len(keys) - bad and held.count() == bad
+        rows = os.path.join(out, "rows", name)
+        valid = spark.read.parquet(os.path.join(rows, "row_state=valid")).count()
+        assert valid == len(keys) - bad
         if bad:
+            held = spark.read.parquet(os.path.join(rows, "row_state=quarantined"))
+            assert held.count() == bad
             assert all(r.failed_rules for r in held.select("failed_rules").collect())
 
 
