@@ -38,6 +38,32 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is NULL."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """Non-NULL values of ``column`` held by more than one row, with their
+    row counts."""
+    return (df.filter(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
+
+
+def check_values_in(df: DataFrame, column: str, values) -> DataFrame:
+    """Non-NULL values of ``column`` outside ``values`` (exact comparison),
+    with their row counts."""
+    c = F.col(column)
+    return (df.filter(c.isNotNull() & ~c.isin(*values)).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame,
+                       parent_key: str) -> DataFrame:
+    """Child rows whose non-NULL ``column`` has no equal ``parent_key``."""
+    return orphans(child, column, parent, parent_key)
+
+
 def _unpivot_counts(table: str, counts: DataFrame, columns: list[str],
                     value_name: str) -> DataFrame:
     """Turn a one-row frame of per-column counts into one row per column."""

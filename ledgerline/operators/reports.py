@@ -282,3 +282,41 @@ def loan_payment_tieout(dim_loan: DataFrame, fct_payment: DataFrame) -> DataFram
                         & (F.col("fact_total_paid") == F.col("dim_total_paid")))
             .select("loan_id", "payment_rows", "dim_scheduled_count", "fact_total_paid",
                     "dim_total_paid", "matches"))
+
+
+def product_performance_summary(int_account: DataFrame, dim_loan: DataFrame,
+                                fct_txn: DataFrame) -> DataFrame:
+    """Per product: open deposit accounts and balances, loans with outstanding
+    and delinquent principal, and posted transaction volume on the product's
+    accounts (each delivered transaction once).
+
+    Each side is aggregated to one row per product before the joins, so the
+    joins touch one row per product.
+    """
+    deposits = (int_account.filter(F.col("open_account_flag"))
+                .groupBy("product_id").agg(
+                    F.count(F.lit(1)).alias("open_account_count"),
+                    _money_sum_nz("current_balance").alias("deposit_balance")))
+    lending = _loans_by(dim_loan, "product_id").drop("delinquent_loan_count")
+    activity = (distinct_transactions(
+        fct_txn.filter(F.col("posted_flag")).select("transaction_id", "product_id", "amount"))
+        .groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("posted_transaction_count"),
+            _money_sum("amount").alias("posted_transaction_amount")))
+    products = (int_account.select("product_id", "product_code", "product_category",
+                                   "product_type")
+                .unionByName(dim_loan.select("product_id", "product_code", "product_category",
+                                             "product_type"))
+                .dropDuplicates(["product_id"]))
+    counts = ("open_account_count", "loan_count", "posted_transaction_count")
+    money = ("deposit_balance", "outstanding_principal", "delinquent_principal",
+             "posted_transaction_amount")
+    return (products.join(deposits, "product_id", "left")
+            .join(lending, "product_id", "left")
+            .join(activity, "product_id", "left")
+            .withColumns({**{c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts},
+                          **{c: F.coalesce(c, F.lit(0)).cast("decimal(28,2)") for c in money}})
+            .select("product_id", "product_code", "product_category", "product_type",
+                    "open_account_count", "deposit_balance", "loan_count",
+                    "outstanding_principal", "delinquent_principal",
+                    "posted_transaction_count", "posted_transaction_amount"))

@@ -126,3 +126,11 @@ def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_loan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loan_payment_id of the raw payment feed."""
     return dedupe_by_id(BankWarehouse(spark, data_dir).raw.payment, "loan_payment_id")
+
+
+def product_performance_summary(spark: SparkSession, data_dir: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Deposits, lending and posted transaction volume per product."""
+    wh = BankWarehouse(spark, data_dir, as_of)
+    return reports.product_performance_summary(wh.int_account, wh.dim_loan,
+                                               wh.fct_account_transaction)

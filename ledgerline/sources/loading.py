@@ -101,3 +101,28 @@ def read_loaded_table(spark: SparkSession, raw_dir: str, table: str) -> DataFram
     """A raw table as loaded, in declared column order."""
     decl = TABLES[table]
     return spark.read.parquet(os.path.join(raw_dir, table)).select(*decl.column_names)
+
+
+def create_raw_tables(spark: SparkSession, raw_dir: str, tables=tuple(TABLES)) -> DataFrame:
+    """Replace each raw table under ``raw_dir`` with an empty one of its
+    declared schema (each column described by its declared rules) and list
+    them: table name, path and column count."""
+    listed = []
+    for name in tables:
+        decl = TABLES[name]
+        fields = []
+        for field in decl.schema.fields:
+            notes = []
+            if field.name in decl.required:
+                notes.append("required")
+            if field.name in decl.max_lengths:
+                notes.append(f"at most {decl.max_lengths[field.name]} characters")
+            if field.name == decl.key:
+                notes.append(f"id of at most {decl.id_digits} digits")
+            fields.append(field.__class__(field.name, field.dataType, True,
+                                          {"comment": "; ".join(notes)} if notes else {}))
+        path = os.path.join(raw_dir, name)
+        spark.createDataFrame([], decl.schema.__class__(fields)).write.mode(
+            "overwrite").parquet(path)
+        listed.append((name, path, len(fields)))
+    return spark.createDataFrame(listed, "table_name string, path string, columns int")
