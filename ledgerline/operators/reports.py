@@ -320,3 +320,42 @@ def product_performance_summary(int_account: DataFrame, dim_loan: DataFrame,
                     "open_account_count", "deposit_balance", "loan_count",
                     "outstanding_principal", "delinquent_principal",
                     "posted_transaction_count", "posted_transaction_amount"))
+
+
+def customer_transaction_activity(fct_txn: DataFrame, rel: DataFrame) -> DataFrame:
+    """Per customer and month, posted credits, debits, net flow and
+    transactions over the accounts the customer holds (relationship flagged
+    active); a joint account's activity counts once for each holder.
+
+    Transactions are reduced to one row per account and month first, so the
+    many-to-many join to holders touches account-months, not transactions.
+    """
+    flows = account_monthly_flows(fct_txn)
+    holders = (rel.filter(F.col("active_flag") == F.lit(True))
+               .select("customer_id", "account_id").distinct())
+    return (flows.join(holders, "account_id", "inner")
+            .groupBy("customer_id", "transaction_month").agg(
+                F.count(F.lit(1)).alias("account_count"),
+                _money_sum("credit_amount").alias("credit_amount"),
+                _money_sum("debit_amount").alias("debit_amount"),
+                _money_sum("net_amount").alias("net_amount"),
+                F.sum("transaction_count").cast("bigint").alias("transaction_count")))
+
+
+def loan_payment_history(allocated: DataFrame, payment: DataFrame) -> DataFrame:
+    """Each replayed payment next to its recorded principal, interest and fee
+    (NULL as 0), with the recorded-minus-replayed differences."""
+    recorded = payment.dropDuplicates(["loan_payment_id"]).select(
+        "loan_payment_id", "scheduled_payment_date", "payment_status",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(f"recorded_{c}")
+          for c in ("principal_amount", "interest_amount", "fee_amount")])
+    joined = allocated.join(recorded, "loan_payment_id", "inner")
+    return joined.select(
+        "loan_payment_id", "loan_id", "instalment_number", "scheduled_payment_date",
+        "payment_status", "recorded_principal_amount", "principal_amount",
+        "recorded_interest_amount", "interest_amount", "recorded_fee_amount", "fee_amount",
+        (F.col("recorded_principal_amount") - F.col("principal_amount")).cast("decimal(18,2)")
+        .alias("principal_difference"),
+        (F.col("recorded_interest_amount") - F.col("interest_amount")).cast("decimal(18,2)")
+        .alias("interest_difference"),
+        "closing_balance")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
-from ledgerline.operators import reports
+from ledgerline.operators import amortization, reports
 from ledgerline.operators.dedupe import dedupe_by_id
 from ledgerline.plans.warehouse import BankWarehouse
 
@@ -134,3 +134,17 @@ def product_performance_summary(spark: SparkSession, data_dir: str,
     wh = BankWarehouse(spark, data_dir, as_of)
     return reports.product_performance_summary(wh.int_account, wh.dim_loan,
                                                wh.fct_account_transaction)
+
+
+def customer_transaction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly posted flows per customer over the accounts they hold."""
+    wh = BankWarehouse(spark, data_dir)
+    return reports.customer_transaction_activity(wh.fct_account_transaction,
+                                                 wh.stg_customer_account_relationship)
+
+
+def loan_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replayed allocation of each payment beside its recorded split."""
+    wh = BankWarehouse(spark, data_dir)
+    allocated = amortization.allocate_payments(wh.raw.loan, wh.raw.payment)
+    return reports.loan_payment_history(allocated, wh.stg_loan_payment)

@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal as D
 import pandas as pd
 
 from ledgerline.operators import amortization
-from ledgerline.plans import lending
+from ledgerline.plans import lending, reports
 from ledgerline.sources.tables import RawTables
 from tests.conftest import data_root
 from tests.rows import raw_frame
@@ -144,3 +144,19 @@ def test_runoff_is_clamped(spark):
     got = {r.loan_id: (r.elapsed_share, r.straight_line_balance)
            for r in amortization.loan_runoff(loans, "2026-07-18").collect()}
     assert got == {1: (0.95, D("50.00")), 2: (0.0, D("1000.00"))}
+
+
+def test_payment_history_sets_replay_beside_record(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    history = {r.loan_payment_id: r
+               for r in reports.loan_payment_history(spark, data_dir).collect()}
+    allocated = {r.loan_payment_id: r for r in lending.allocate_payments(spark, data_dir).collect()}
+    raw = RawTables(spark, data_dir).payment.toPandas().drop_duplicates("loan_payment_id")
+    recorded = raw.set_index("loan_payment_id")
+    assert history.keys() == allocated.keys()
+    for pid, row in history.items():
+        rec = recorded.loc[pid]
+        want_p = D(rec.principal_amount) if rec.principal_amount is not None else D(0)
+        assert row.recorded_principal_amount == want_p
+        assert row.principal_difference == want_p - allocated[pid].principal_amount
+        assert row.closing_balance == allocated[pid].closing_balance
