@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators.checks import union_all
+from ledgerline.plans.marts import read_mart
 from ledgerline.plans.warehouse import BankWarehouse
 
 BOOL = (True, False)
@@ -233,10 +234,24 @@ def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFr
     return union_all(frames).withColumn("passed", F.col("failures") == 0)
 
 
-def data_test_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def data_test_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                  marts_dir: str | None = None) -> DataFrame:
     """Run all declared tests over the staged models and marts built from the
-    raw tables in ``data_dir``."""
+    raw tables in ``data_dir``.
+
+    With ``marts_dir`` (the folder ``build_marts`` stored into), the marts are
+    read from storage, so each test scans only the columns it needs instead of
+    rebuilding the marts; staged models are always lazy views over the raw
+    tables.
+    """
     wh = BankWarehouse(spark, data_dir, as_of)
     names = {m for m, _, _, _ in DECLARED_TESTS} | {
         a[0] for _, _, t, a in DECLARED_TESTS if t == "relationships"}
-    return run_data_tests({n: getattr(wh, n) for n in names})
+    models = {}
+    for n in names:
+        lazy = getattr(wh, n)
+        if marts_dir and n in BankWarehouse.MARTS:
+            models[n] = read_mart(spark, marts_dir, n, lazy.columns)
+        else:
+            models[n] = lazy
+    return run_data_tests(models)

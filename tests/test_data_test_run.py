@@ -4,10 +4,11 @@ DuckDB over the reference models."""
 from __future__ import annotations
 
 import os
+import tempfile
 
 import duckdb
 
-from ledgerline.plans import data_tests
+from ledgerline.plans import data_tests, marts
 from ledgerline.plans.reference_sql import reference_sql
 from tests.conftest import TABLES, data_root
 
@@ -47,3 +48,14 @@ def test_data_test_run_matches_brute_force(spark):
         want = brute_force(data_dir)
         assert len(got) == len(data_tests.DECLARED_TESTS) == 102
         assert got == {k: (v, v == 0) for k, v in want.items()}
+
+
+def test_data_test_run_on_stored_marts_agrees(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    marts_dir = tempfile.mkdtemp(prefix="run-")
+    marts.build_marts(spark, data_dir, target_dir=marts_dir).collect()
+    stored = {(r.model, r.column_name, r.test): r.failures
+              for r in data_tests.data_test_run(spark, data_dir, marts_dir=marts_dir).collect()}
+    lazy = {(r.model, r.column_name, r.test): r.failures
+            for r in data_tests.data_test_run(spark, data_dir).collect()}
+    assert stored == lazy
