@@ -285,9 +285,10 @@ def quarantine_labels(violations: DataFrame) -> DataFrame:
 def quality_scorecard(violations: DataFrame, grid: DataFrame) -> DataFrame:
     """Violations and distinct records per table and category; ``grid`` holds
     every (table_name, category) pair to report, so empty cells show 0."""
-    counts = violations.groupBy("table_name", "category").agg(
-        F.count(F.lit(1)).alias("violations"),
-        F.count_distinct("record_id").alias("records"))
+    per_record = violations.groupBy("table_name", "category", "record_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    counts = per_record.groupBy("table_name", "category").agg(
+        F.sum("_n").alias("violations"), F.count("record_id").alias("records"))
     return (grid.join(counts, ["table_name", "category"], "left")
             .select("table_name", "category",
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),

@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import violating_rows
+from ledgerline.sources import csv
 from ledgerline.sources.declared import TABLES, DeclaredTable
 
 
-def extract_pattern(landing_dir: str, table: str) -> str:
-    """Files of one table's extracts: ``<table>.parquet`` itself, or files
-    whose name starts with it (``<table>.parquet.2``, a folder of parts)."""
-    return os.path.join(landing_dir, f"{table}.parquet*")
+def extract_pattern(landing_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Files of one table's extracts: ``<table>.<fmt>`` itself, or files
+    whose name starts with it (``<table>.csv.gz``, ``<table>.parquet.2``, a
+    folder of parts)."""
+    return os.path.join(landing_dir, f"{table}.{fmt}*")
 
 
 def with_audit_defaults(df: DataFrame, decl: DeclaredTable, present: set[str]) -> DataFrame:
@@ -40,13 +42,29 @@ def with_audit_defaults(df: DataFrame, decl: DeclaredTable, present: set[str]) -
     return df.withColumns(missing) if missing else df
 
 
+def _extract_stream(spark: SparkSession, pattern: str, decl: DeclaredTable, fmt: str,
+                    csv_opts: dict) -> tuple[DataFrame, set[str]]:
+    """The stream of a table's extracts and the columns the extracts carry."""
+    if fmt == "csv":
+        width = csv.header_width(spark, pattern)
+        stream = (spark.readStream.schema(csv.csv_read_schema(decl, width))
+                  .options(**csv.csv_options(**csv_opts)).option("maxFilesPerTrigger", 1)
+                  .csv(pattern))
+        return csv.typed_extract(stream, decl), set(decl.column_names[:width])
+    present = set(spark.read.parquet(pattern).columns)
+    stream = (spark.readStream.schema(decl.schema).option("maxFilesPerTrigger", 1)
+              .parquet(pattern).withColumn(csv.CORRUPT, F.lit(None).cast("string")))
+    return stream, present
+
+
 def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str,
-               decl: DeclaredTable, results: list, lock: threading.Lock):
+               decl: DeclaredTable, results: list, lock: threading.Lock,
+               fmt: str = "parquet", csv_opts: dict | None = None):
     """Start the load stream of one table; returns the running query or None
     when the table has no extract."""
-    pattern = extract_pattern(landing_dir, decl.name)
+    pattern = extract_pattern(landing_dir, decl.name, fmt)
     try:
-        present = set(spark.read.parquet(pattern).columns)
+        stream, present = _extract_stream(spark, pattern, decl, fmt, csv_opts or {})
     except Exception:
         return None
     target = os.path.join(raw_dir, decl.name)
@@ -54,35 +72,39 @@ def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_d
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Validated first and written after: keep the batch for the second pass.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        broken = violating_rows(batch, decl) | F.col(csv.CORRUPT).isNotNull()
         stats = batch.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(violating_rows(batch, decl)).alias("bad")).first()
+                          F.count_if(broken).alias("bad")).first()
         rows, bad = stats["rows"], stats["bad"]
         if rows and bad == 0:
-            (batch.write.mode("overwrite")
+            (batch.drop(csv.CORRUPT).write.mode("overwrite")
              .parquet(os.path.join(target, f"load_batch={batch_id}")))
         batch.unpersist()
         with lock:
             results.append((decl.name, rows, bad, bad == 0, rows if bad == 0 else 0))
 
-    stream = with_audit_defaults(
-        spark.readStream.schema(decl.schema).option("maxFilesPerTrigger", 1).parquet(pattern),
-        decl, present).select(*decl.column_names)
+    stream = with_audit_defaults(stream, decl, present).select(*decl.column_names, csv.CORRUPT)
     return (stream.writeStream.foreachBatch(load_batch)
             .option("checkpointLocation", os.path.join(checkpoint_dir, decl.name))
             .trigger(availableNow=True).queryName(f"load_{decl.name}").start())
 
 
 def load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str,
-                    checkpoint_dir: str, tables=tuple(TABLES)) -> DataFrame:
+                    checkpoint_dir: str, tables=tuple(TABLES), fmt: str = "parquet",
+                    **csv_opts) -> DataFrame:
     """Load every table's new extracts; one report row per table.
 
+    ``fmt`` is ``parquet`` or ``csv`` (``csv_opts``: ``multi_line``,
+    ``date_format``, ``timestamp_format``). A malformed CSV row (wrong field
+    count, unparseable value) is a violation like a broken declared rule.
     rows_read and violations describe the extracts taken in this run;
     rows_loaded is what was appended (0 for a rejected table).
     """
     results: list = []
     lock = threading.Lock()
     queries = [q for q in (load_table(spark, landing_dir, raw_dir, checkpoint_dir,
-                                      TABLES[name], results, lock) for name in tables) if q]
+                                      TABLES[name], results, lock, fmt, csv_opts)
+                           for name in tables) if q]
     for q in queries:
         q.awaitTermination()
     totals = {name: [0, 0, 0] for name in tables}

@@ -161,3 +161,31 @@ def test_rules_flag_the_seeded_defects(spark):
     loan = raw_frame(spark, "loan", [{"loan_id": 1}])
     found = {r.rule for r in rules.rules_loan_payment(pay, loan).collect()}
     assert found == {"unknown_loan", "components_not_sum"}
+
+
+BRANCH_HEADER = ("branch_id,branch_code,branch_name,region_name,address_line_1,city,"
+                 "state_code,postal_code,open_date,close_date,branch_status")
+
+
+def test_csv_extracts_load_typed_and_reject_malformed_rows(spark):
+    landing, out = scratch(), scratch()
+    # Made-up extracts: the branch file leaves out the audit columns; the
+    # product file has one row with a surplus field.
+    with open(os.path.join(landing, "branch.csv"), "w") as f:
+        f.write(BRANCH_HEADER + "\n")
+        f.write('3.0,B0001,"Main, Street",,"",Town,NY,01234,2020-01-01,,ACTIVE\n')
+    with open(os.path.join(landing, "product.csv"), "w") as f:
+        f.write("product_id,product_code,product_name,product_category,product_type,"
+                "interest_bearing_flag,secured_flag,active_flag,effective_date,"
+                "expiration_date,created_ts,updated_ts\n")
+        f.write("1,P1,One,DEPOSIT,CHECKING,True,false,true,2020-01-01,,,\n")
+        f.write("2,P2,Two,DEPOSIT,CHECKING,true,false,true,2020-01-01,,,,EXTRA\n")
+    report = {r.table_name: r for r in loading.load_raw_tables(
+        spark, landing, os.path.join(out, "raw"), os.path.join(out, "cp"),
+        tables=("branch", "product"), fmt="csv").collect()}
+    assert (report["branch"].loaded, report["branch"].rows_loaded) == (True, 1)
+    assert (report["product"].loaded, report["product"].violations) == (False, 1)
+    row = loading.read_loaded_table(spark, os.path.join(out, "raw"), "branch").first()
+    assert (row.branch_id, row.branch_name, row.region_name, row.address_line_1,
+            row.postal_code) == (3, "Main, Street", None, None, "01234")
+    assert row.created_ts is not None
