@@ -190,3 +190,19 @@ SCHEMA_VIOLATION_SCHEMA = T.StructType([
     T.StructField("column_name", T.StringType()),
     T.StructField("violation", T.StringType()),
 ])
+
+
+def enforce_schema(df: DataFrame, table: str) -> DataFrame:
+    """``df`` unchanged, except that evaluating it fails on the first row
+    breaking the declared schema of ``table`` (required column NULL, string
+    too long, id with too many digits), naming the table, row id and rule."""
+    decl = TABLES[table]
+    found = violation_array(decl)
+    message = F.concat(F.lit(f"{table} row "), F.coalesce(F.col(decl.key).cast("string"),
+                                                          F.lit("without id")),
+                       F.lit(" breaks its declared schema: "),
+                       F.concat_ws(", ", F.transform(found, lambda v: F.concat(
+                           v["column_name"], F.lit(" "), v["violation"]))))
+    # A filter predicate, not a dropped column: the optimizer would prune a
+    # column nothing reads, and the check with it.
+    return df.filter(F.when(F.size(found) > 0, F.raise_error(message)).otherwise(F.lit(True)))

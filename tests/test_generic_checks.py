@@ -36,3 +36,14 @@ def test_create_raw_tables_makes_empty_typed_tables(spark):
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema.fields] == list(decl.columns)
         assert listed[name].columns == len(decl.columns)
+
+
+def test_enforce_schema_fails_on_a_violating_row(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    ok = raw_frame(spark, "branch", [{"branch_id": 1, "branch_code": "B1", "branch_name": "M"}])
+    assert checks.enforce_schema(ok, "branch").count() == 1
+    bad = raw_frame(spark, "branch", [{"branch_id": 1, "branch_code": "B1", "branch_name": "M",
+                                       "state_code": "NYC"}])
+    with pytest.raises(PySparkException, match="state_code too_long"):
+        checks.enforce_schema(bad, "branch").collect()
