@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
+from ledgerline.plans.concurrent import run_together
 from ledgerline.plans.warehouse import BankWarehouse
 from ledgerline.session import run_dir
 
@@ -23,15 +24,18 @@ def write_marts(wh: BankWarehouse, target_dir: str) -> dict[str, int]:
     """Store every mart under ``target_dir/<mart>``, replacing earlier
     contents, and return row counts observed while writing."""
     wh.publish_views()
-    counts = {}
-    for name, df in wh.marts().items():
-        obs = Observation()
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        if name in MART_PARTITIONS:
-            writer = writer.partitionBy(MART_PARTITIONS[name])
-        writer.parquet(os.path.join(target_dir, name))
-        counts[name] = obs.get["rows"]
-    return counts
+
+    def store(name: str, df: DataFrame):
+        def job() -> int:
+            obs = Observation()
+            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+            if name in MART_PARTITIONS:
+                writer = writer.partitionBy(MART_PARTITIONS[name])
+            writer.parquet(os.path.join(target_dir, name))
+            return obs.get["rows"]
+        return job
+
+    return run_together({name: store(name, df) for name, df in wh.marts().items()})
 
 
 def read_mart(spark: SparkSession, target_dir: str, name: str, columns) -> DataFrame:
@@ -83,6 +87,7 @@ def export_mart_csv(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     mart."""
     target = target_dir or run_dir(spark, "mart_csv")
     wh = BankWarehouse(spark, data_dir, as_of)
-    rows = [(name, export_csv(df, os.path.join(target, name)))
-            for name, df in wh.marts().items()]
-    return spark.createDataFrame(rows, "mart_name string, rows_written bigint")
+    written = run_together({
+        name: (lambda df=df, name=name: export_csv(df, os.path.join(target, name)))
+        for name, df in wh.marts().items()})
+    return spark.createDataFrame(list(written.items()), "mart_name string, rows_written bigint")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators import checks, rules
+from ledgerline.plans.concurrent import run_together
 from ledgerline.session import run_dir
 from ledgerline.sources.declared import TABLES
 from ledgerline.sources.tables import RawTables
@@ -127,25 +128,33 @@ def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     rules.all_rule_results(raw, as_of).write.mode("overwrite").parquet(
         os.path.join(target, "violations"))
     violations = spark.read.parquet(os.path.join(target, "violations"))
-    rules.quarantine_labels(violations).write.mode("overwrite").parquet(
-        os.path.join(target, "quarantine_labels"))
+    run_together({
+        "labels": lambda: rules.quarantine_labels(violations).write.mode("overwrite").parquet(
+            os.path.join(target, "quarantine_labels")),
+        "scorecard": lambda: rules.quality_scorecard(
+            violations, rules.scorecard_grid(spark)).write.mode("overwrite").parquet(
+            os.path.join(target, "scorecard")),
+    })
     labels = spark.read.parquet(os.path.join(target, "quarantine_labels"))
-    rules.quality_scorecard(violations, rules.scorecard_grid(spark)).write.mode(
-        "overwrite").parquet(os.path.join(target, "scorecard"))
-
-    summary = []
-    for name, decl in TABLES.items():
-        bad = (labels.filter((F.col("table_name") == name) & F.col("quarantined"))
-               .select(F.col("record_id").alias(decl.key), "failed_rules"))
-        counts = Observation()
-        held = F.col("failed_rules").isNotNull()
-        (raw[name].join(bad, decl.key, "left")
-         .withColumn("row_state", F.when(held, "quarantined").otherwise("valid"))
-         .observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(held).alias("held"))
-         .write.mode("overwrite").partitionBy("row_state")
-         .parquet(os.path.join(target, "rows", name)))
-        n_checked, n_bad = counts.get["rows"], counts.get["held"]
-        summary.append((name, n_checked, n_bad, n_checked - n_bad))
+
+    def split(name: str):
+        decl = TABLES[name]
+
+        def job() -> tuple[int, int]:
+            bad = (labels.filter((F.col("table_name") == name) & F.col("quarantined"))
+                   .select(F.col("record_id").alias(decl.key), "failed_rules"))
+            counts = Observation()
+            held = F.col("failed_rules").isNotNull()
+            (raw[name].join(bad, decl.key, "left")
+             .withColumn("row_state", F.when(held, "quarantined").otherwise("valid"))
+             .observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(held).alias("held"))
+             .write.mode("overwrite").partitionBy("row_state")
+             .parquet(os.path.join(target, "rows", name)))
+            return counts.get["rows"], counts.get["held"]
+        return job
+
+    done = run_together({name: split(name) for name in TABLES})
+    summary = [(name, rows, held, rows - held) for name, (rows, held) in done.items()]
     return spark.createDataFrame(
         summary, "table_name string, rows_checked bigint, quarantined_rows bigint, "
                  "valid_rows bigint")
