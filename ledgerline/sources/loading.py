@@ -10,8 +10,9 @@ load after a stop skips extracts already taken: a corrected extract must land
 under a new file name.
 
 Appends are idempotent: batch ``n`` is written to its own ``load_batch=n``
-folder with overwrite, so a batch retried after a failure replaces its own
-output instead of adding it twice.
+folder of ``<raw_dir>/<table>.parquet`` with overwrite, so a batch retried
+after a failure replaces its own output instead of adding it twice. The
+models read ``<raw_dir>`` like any folder of raw tables.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ import threading
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.checks import violating_rows
 from ledgerline.sources import csv
 from ledgerline.sources.declared import TABLES, DeclaredTable
+from ledgerline.sources.tables import read_table, table_path
 
 
 def extract_pattern(landing_dir: str, table: str, fmt: str = "parquet") -> str:
@@ -67,7 +70,7 @@ def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_d
         stream, present = _extract_stream(spark, pattern, decl, fmt, csv_opts or {})
     except Exception:
         return None
-    target = os.path.join(raw_dir, decl.name)
+    target = table_path(raw_dir, decl.name)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # Validated first and written after: keep the batch for the second pass.
@@ -120,31 +123,21 @@ def load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str,
 
 
 def read_loaded_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """A raw table as loaded, in declared column order."""
-    decl = TABLES[table]
-    return spark.read.parquet(os.path.join(raw_dir, table)).select(*decl.column_names)
+    """A raw table as loaded, in declared column order (the same as
+    ``read_table``: the models read a load folder like any data folder)."""
+    return read_table(spark, raw_dir, table)
 
 
 def create_raw_tables(spark: SparkSession, raw_dir: str, tables=tuple(TABLES)) -> DataFrame:
-    """Replace each raw table under ``raw_dir`` with an empty one of its
-    declared schema (each column described by its declared rules) and list
-    them: table name, path and column count."""
+    """Replace each raw table under ``raw_dir`` with an empty one laid out as
+    the loader writes it (partitioned by ``load_batch``), and list them:
+    table name, path and number of declared columns."""
     listed = []
     for name in tables:
         decl = TABLES[name]
-        fields = []
-        for field in decl.schema.fields:
-            notes = []
-            if field.name in decl.required:
-                notes.append("required")
-            if field.name in decl.max_lengths:
-                notes.append(f"at most {decl.max_lengths[field.name]} characters")
-            if field.name == decl.key:
-                notes.append(f"id of at most {decl.id_digits} digits")
-            fields.append(field.__class__(field.name, field.dataType, True,
-                                          {"comment": "; ".join(notes)} if notes else {}))
-        path = os.path.join(raw_dir, name)
-        spark.createDataFrame([], decl.schema.__class__(fields)).write.mode(
-            "overwrite").parquet(path)
-        listed.append((name, path, len(fields)))
+        path = table_path(raw_dir, name)
+        schema = T.StructType(decl.schema.fields + [T.StructField("load_batch", T.LongType())])
+        (spark.createDataFrame([], schema).write.mode("overwrite")
+         .partitionBy("load_batch").parquet(path))
+        listed.append((name, path, len(decl.columns)))
     return spark.createDataFrame(listed, "table_name string, path string, columns int")

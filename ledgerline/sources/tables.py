@@ -19,9 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the eight raw tables stored as Parquet under ``data_dir``."""
+    """Scan one of the eight raw tables stored as Parquet under ``data_dir``:
+    a file ``<name>.parquet`` or a folder of that name (a load folder adds a
+    ``load_batch`` partition column, which is not part of the table)."""
     decl = TABLES[name]
-    return spark.read.schema(decl.schema).parquet(table_path(data_dir, name))
+    return (spark.read.schema(decl.schema).parquet(table_path(data_dir, name))
+            .select(*decl.column_names))
 
 
 class RawTables:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from ledgerline.operators import checks
 from ledgerline.sources import loading
 from ledgerline.sources.declared import TABLES
+from ledgerline.sources.tables import read_table
 from tests.rows import raw_frame
 
 
@@ -32,10 +34,16 @@ def test_create_raw_tables_makes_empty_typed_tables(spark):
     listed = {r.table_name: r for r in loading.create_raw_tables(spark, raw_dir).collect()}
     assert set(listed) == set(TABLES)
     for name, decl in TABLES.items():
-        df = spark.read.parquet(listed[name].path)
+        df = read_table(spark, raw_dir, name)
         assert df.count() == 0
         assert [(f.name, f.dataType) for f in df.schema.fields] == list(decl.columns)
         assert listed[name].columns == len(decl.columns)
+    landing = tempfile.mkdtemp(prefix="run-")
+    raw_frame(spark, "branch", [{"branch_id": 1, "branch_code": "B1", "branch_name": "M"}]
+              ).write.parquet(os.path.join(landing, "branch.parquet"))
+    loading.load_raw_tables(spark, landing, raw_dir, os.path.join(raw_dir, "_cp"),
+                            tables=("branch",)).collect()
+    assert [r.branch_id for r in read_table(spark, raw_dir, "branch").collect()] == [1]
 
 
 def test_enforce_schema_fails_on_a_violating_row(spark):

@@ -46,7 +46,7 @@ def test_load_rejects_bad_extracts_and_skips_loaded_ones(spark):
             report["product"].loaded, report["product"].rows_loaded) == (2, 2, False, 0)
     loaded = loading.read_loaded_table(spark, os.path.join(out, "raw"), "branch").collect()
     assert [(r.branch_id, r.postal_code, r.created_ts) for r in loaded] == [(1, "01234", None)]
-    assert not os.path.exists(os.path.join(out, "raw", "product"))
+    assert not os.path.exists(os.path.join(out, "raw", "product.parquet"))
     again = {r.table_name: r.rows_loaded for r in loading.load_raw_tables(
         spark, landing, os.path.join(out, "raw"), os.path.join(out, "cp"),
         tables=("branch", "product")).collect()}
@@ -189,3 +189,15 @@ def test_csv_extracts_load_typed_and_reject_malformed_rows(spark):
     assert (row.branch_id, row.branch_name, row.region_name, row.address_line_1,
             row.postal_code) == (3, "Main, Street", None, None, "01234")
     assert row.created_ts is not None
+
+
+def test_models_read_a_load_folder(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    out = scratch()
+    tables = ("account", "product", "branch", "customer_account_relationship")
+    loading.load_raw_tables(spark, data_dir, os.path.join(out, "raw"), os.path.join(out, "cp"),
+                            tables=tables).collect()
+    loaded = BankWarehouse(spark, os.path.join(out, "raw")).dim_account
+    original = BankWarehouse(spark, data_dir).dim_account
+    assert loaded.count() == original.count()
+    assert loaded.exceptAll(original).count() == 0
