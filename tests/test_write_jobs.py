@@ -201,3 +201,24 @@ def test_models_read_a_load_folder(spark):
     original = BankWarehouse(spark, data_dir).dim_account
     assert loaded.count() == original.count()
     assert loaded.exceptAll(original).count() == 0
+
+
+def test_csv_round_trip_of_the_test_tables(spark):
+    """Raw tables written as CSV extracts load back unchanged (tables with a
+    declared-schema violation are rejected whole)."""
+    data_dir = os.path.join(data_root(), "odd")
+    landing, out = scratch(), scratch()
+    raw = RawTables(spark, data_dir)
+    for name in TABLES:
+        marts.export_csv(raw[name], os.path.join(landing, f"{name}.csv"))
+    report = {r.table_name: r for r in loading.load_raw_tables(
+        spark, landing, os.path.join(out, "raw"), os.path.join(out, "cp"), fmt="csv",
+        timestamp_format="yyyy-MM-dd HH:mm:ss").collect()}
+    violating = {r.table_name for r in quality.schema_violations(spark, data_dir).collect()}
+    for name in TABLES:
+        assert report[name].rows_read == raw[name].count(), name
+        assert report[name].loaded == (name not in violating), name
+        if report[name].loaded:
+            back = loading.read_loaded_table(spark, os.path.join(out, "raw"), name)
+            assert back.exceptAll(raw[name]).count() == 0, name
+            assert raw[name].exceptAll(back).count() == 0, name
