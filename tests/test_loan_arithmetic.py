@@ -160,3 +160,23 @@ def test_payment_history_sets_replay_beside_record(spark):
         assert row.recorded_principal_amount == want_p
         assert row.principal_difference == want_p - allocated[pid].principal_amount
         assert row.closing_balance == allocated[pid].closing_balance
+
+
+def test_amortization_matches_replay_on_test_tables(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    loans = RawTables(spark, data_dir).loan
+    levels = {r.loan_id: r.monthly_payment
+              for r in amortization.loan_level_payment(loans).collect()}
+    got = {}
+    for r in lending.loan_amortization_to_maturity(spark, data_dir).collect():
+        got.setdefault(r.loan_id, []).append(
+            (r.instalment_number, r.payment_amount, r.interest_amount, r.principal_amount,
+             r.closing_balance))
+    want = {}
+    for r in loans.collect():
+        if (r.term_months or 0) > 0 and (r.original_principal or 0) > 0 \
+                and r.interest_rate is not None:
+            want[r.loan_id] = replay_amortization(r.original_principal, r.interest_rate,
+                                                  r.term_months, levels[r.loan_id])
+    assert got.keys() == want.keys()
+    assert all(sorted(got[k]) == want[k] for k in want)
