@@ -185,19 +185,25 @@ def payment_reconciliation_breaks(fct_payment: DataFrame) -> DataFrame:
 
 def approx_active_accounts_by_branch_month(fct_txn: DataFrame, rel: DataFrame,
                                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of accounts and linked customers transacting per
-    home branch and month.
+    """Accounts and linked customers transacting per home branch and month.
 
     Transactions are first reduced to distinct (branch, month, account)
-    triples, so the join to relationships touches one row per active account
-    and month instead of every transaction.
+    triples; counting them gives the accounts exactly at no extra cost, and
+    the join to relationships then touches one row per active account and
+    month instead of every transaction. Customers are estimated with a
+    HyperLogLog sketch (relative error ``rsd``) per group; groups are branch
+    by month, which does not grow with the data, so sketch memory is bounded.
     """
-    active = fct_txn.select("account_branch_id", "transaction_month", "account_id").distinct()
-    linked = active.join(rel.select("account_id", "customer_id"), "account_id", "left")
-    return linked.groupBy("account_branch_id", "transaction_month").agg(
-        F.approx_count_distinct("account_id", rsd).alias("approx_accounts"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-    )
+    keys = ["account_branch_id", "transaction_month"]
+    active = fct_txn.select(*keys, "account_id").distinct()
+    accounts = active.groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_accounts"))
+    # Kept apart from the account count: one aggregate mixing a distinct count
+    # with the sketch would carry a sketch per account.
+    customers = (active.join(rel.select("account_id", "customer_id"), "account_id", "left")
+                 .groupBy(*keys).agg(
+                     F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+    return accounts.join(customers, keys, "inner").select(*keys, "approx_accounts",
+                                                          "approx_customers")
 
 
 def approx_amount_quantiles_by_type(fct_txn: DataFrame, accuracy: int = 10000) -> DataFrame:
