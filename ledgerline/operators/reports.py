@@ -47,8 +47,9 @@ def monthly_transaction_summary(fct_txn: DataFrame) -> DataFrame:
 
 
 def distinct_transactions(fct_txn: DataFrame) -> DataFrame:
-    """One fact row per transaction_id (repeated deliveries are copies)."""
-    return fct_txn.dropDuplicates(["transaction_id"])
+    """One fact row per transaction_id: repeated deliveries are identical
+    copies, so whole-row distinct collapses them with a hash aggregate."""
+    return fct_txn.distinct()
 
 
 def account_monthly_flows(fct_txn: DataFrame) -> DataFrame:
@@ -123,13 +124,12 @@ def payment_collection_monthly(fct_payment: DataFrame) -> DataFrame:
 
 
 def overdue_payments_report(int_payment: DataFrame, as_of) -> DataFrame:
-    overdue = int_payment.filter(F.col("overdue_payment_flag")).dropDuplicates(
-        ["loan_payment_id"])
+    overdue = int_payment.filter(F.col("overdue_payment_flag"))
     return overdue.select(
         "loan_payment_id", "loan_id", "loan_number", "customer_id",
         "customer_name", "scheduled_payment_date",
         days_between(F.col("scheduled_payment_date"), as_date(as_of)).alias("days_overdue"),
-        "scheduled_amount", "payment_status")
+        "scheduled_amount", "payment_status").distinct()
 
 
 def dormant_account_report(dim_account: DataFrame) -> DataFrame:
@@ -176,11 +176,11 @@ def top_merchants_by_spend(fct_txn: DataFrame, top_n: int = 10) -> DataFrame:
 def payment_reconciliation_breaks(fct_payment: DataFrame) -> DataFrame:
     breaks = fct_payment.filter((F.col("payment_allocation_variance") != 0)
                                 | (F.col("payment_variance_amount") != 0))
-    return (breaks.dropDuplicates(["loan_payment_id"])
-            .select("loan_payment_id", "loan_id", "payment_status", "total_payment_amount",
-                    "calculated_payment_amount", "payment_allocation_variance",
-                    "payment_variance_amount",
-                    (F.col("payment_allocation_variance") != 0).alias("allocation_break")))
+    return (breaks.select("loan_payment_id", "loan_id", "payment_status", "total_payment_amount",
+                          "calculated_payment_amount", "payment_allocation_variance",
+                          "payment_variance_amount",
+                          (F.col("payment_allocation_variance") != 0).alias("allocation_break"))
+            .distinct())
 
 
 def approx_active_accounts_by_branch_month(fct_txn: DataFrame, rel: DataFrame,
@@ -313,7 +313,7 @@ def product_performance_summary(int_account: DataFrame, dim_loan: DataFrame,
                                    "product_type")
                 .unionByName(dim_loan.select("product_id", "product_code", "product_category",
                                              "product_type"))
-                .dropDuplicates(["product_id"]))
+                .distinct())
     counts = ("open_account_count", "loan_count", "posted_transaction_count")
     money = ("deposit_balance", "outstanding_principal", "delinquent_principal",
              "posted_transaction_amount")
@@ -351,10 +351,10 @@ def customer_transaction_activity(fct_txn: DataFrame, rel: DataFrame) -> DataFra
 def loan_payment_history(allocated: DataFrame, payment: DataFrame) -> DataFrame:
     """Each replayed payment next to its recorded principal, interest and fee
     (NULL as 0), with the recorded-minus-replayed differences."""
-    recorded = payment.dropDuplicates(["loan_payment_id"]).select(
+    recorded = payment.select(
         "loan_payment_id", "scheduled_payment_date", "payment_status",
         *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)").alias(f"recorded_{c}")
-          for c in ("principal_amount", "interest_amount", "fee_amount")])
+          for c in ("principal_amount", "interest_amount", "fee_amount")]).distinct()
     joined = allocated.join(recorded, "loan_payment_id", "inner")
     return joined.select(
         "loan_payment_id", "loan_id", "instalment_number", "scheduled_payment_date",

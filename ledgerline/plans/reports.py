@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators import amortization, reports
-from ledgerline.operators.dedupe import dedupe_by_id
+from ledgerline.operators.dedupe import collapse_copies
 from ledgerline.plans.warehouse import BankWarehouse
 
 
@@ -119,13 +119,15 @@ def loan_payment_tieout(spark: SparkSession, data_dir: str,
 
 
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per transaction_id of the raw transaction feed."""
-    return dedupe_by_id(BankWarehouse(spark, data_dir).raw.transaction, "transaction_id")
+    """One row per transaction_id of the raw transaction feed (repeated
+    deliveries are identical copies)."""
+    return collapse_copies(BankWarehouse(spark, data_dir).raw.transaction)
 
 
 def dedupe_loan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per loan_payment_id of the raw payment feed."""
-    return dedupe_by_id(BankWarehouse(spark, data_dir).raw.payment, "loan_payment_id")
+    """One row per loan_payment_id of the raw payment feed (repeated
+    deliveries are identical copies)."""
+    return collapse_copies(BankWarehouse(spark, data_dir).raw.payment)
 
 
 def product_performance_summary(spark: SparkSession, data_dir: str,
