@@ -181,18 +181,17 @@ def _amortize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             balance[idx] = closing
             alive[idx] = closing > 0
             out.append(pd.DataFrame({
-                "loan_id": b["loan_id"].to_numpy()[idx],
-                "instalment_number": np.full(len(idx), k, dtype=np.int32),
+                "row": idx, "instalment_number": np.full(len(idx), k, dtype=np.int32),
                 "interest": interest, "principal": principal, "closing": closing}))
         if not out:
             continue
         res = pd.concat(out, ignore_index=True)
-        origination = b.set_index("loan_id")["origination_date"]
+        rows = res["row"].to_numpy()
         offsets = np.round(res["instalment_number"].to_numpy() * DAYS_PER_MONTH)
-        due = pd.to_datetime(origination.loc[res["loan_id"]].to_numpy()) + pd.to_timedelta(
+        due = pd.to_datetime(b["origination_date"].to_numpy()[rows]) + pd.to_timedelta(
             offsets, unit="D")
         yield pd.DataFrame({
-            "loan_id": res["loan_id"],
+            "loan_id": b["loan_id"].to_numpy()[rows],
             "instalment_number": res["instalment_number"],
             "due_date": due.date,
             "payment_amount": (res["interest"] + res["principal"]) / 100.0,

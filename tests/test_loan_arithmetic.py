@@ -122,6 +122,7 @@ def test_amortization_matches_replay(spark):
                                       loan_row(3, "1200.00", "0.000000", 12),
                                       loan_row(4, "25000.00", "0.069900", 60),
                                       loan_row(5, "500.00", "0.100000", 0),
+                                      loan_row(1, "1000.00", "0.120000", 12),
                                       loan_row(6, "0.00", "0.100000", 12)])
     levels = {r.loan_id: r.monthly_payment
               for r in amortization.loan_level_payment(loans).collect()}
@@ -131,6 +132,8 @@ def test_amortization_matches_replay(spark):
             (r.instalment_number, r.payment_amount, r.interest_amount, r.principal_amount,
              r.closing_balance))
     assert set(got) == {1, 2, 3, 4}
+    assert sorted(got[1])[::2] == sorted(got[1])[1::2]
+    got[1] = sorted(set(got[1]))
     for loan_id, principal, rate, term in [(1, "1000.00", "0.12", 12), (2, "200000.00", "0.06", 360),
                                            (3, "1200.00", "0", 12), (4, "25000.00", "0.0699", 60)]:
         want = replay_amortization(D(principal), D(rate), term, levels[loan_id])
