@@ -27,6 +27,12 @@ from ledgerline.streaming.facts import read_feed
 
 DEFAULT_DEDUP_DELAY = "7 days"
 
+# Deduplication state (ids seen within the watermark delay) can outgrow
+# executor memory on a large feed; RocksDB keeps it on local disk, with
+# checkpointed copies in the shared checkpoint folder.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _partial_totals(rows: DataFrame) -> DataFrame:
     ind = F.col("debit_credit_indicator")
@@ -40,7 +46,13 @@ def _partial_totals(rows: DataFrame) -> DataFrame:
 
 def start_daily_account_flows(spark: SparkSession, landing_dir: str, partials_dir: str,
                               checkpoint_dir: str, dedup_delay: str = DEFAULT_DEDUP_DELAY,
-                              trigger: str | None = None) -> StreamingQuery:
+                              trigger: str | None = None,
+                              state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
+    """Start the daily flows stream. ``state_store`` names the state store
+    provider for a new query (a restarted one keeps the provider recorded in
+    its checkpoint); None leaves the session's setting."""
+    if state_store:
+        spark.conf.set(STATE_STORE_CONF, state_store)
     feed = staging.stg_account_transaction(read_feed(spark, landing_dir, "account_transaction"))
     # Watermarks need a zoned timestamp; arrival times are read as UTC.
     unique = (feed.withColumn("_arrival", F.to_utc_timestamp(F.col("created_ts"), "UTC"))
