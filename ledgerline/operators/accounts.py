@@ -46,29 +46,44 @@ DIM_ACCOUNT_COLUMNS = (
 )
 
 
+def account_age(accounts: DataFrame, as_of) -> DataFrame:
+    """Days and calendar months from opening to closing, or to ``as_of``
+    while open."""
+    end = F.coalesce(F.col("close_date"), as_date(as_of))
+    return accounts.withColumns({
+        "account_age_days": days_between(F.col("open_date"), end),
+        "account_age_months": months_between(F.col("open_date"), end),
+    })
+
+
+def account_flags(accounts: DataFrame) -> DataFrame:
+    """Open, negative balance, overdraft exceeded and joint (more than one
+    active customer, signers included) flags; false when unknown."""
+    balance = F.col("current_balance")
+    limit = F.col("overdraft_limit")
+    return accounts.withColumns({
+        "open_account_flag": flag(F.col("close_date").isNull()),
+        "negative_balance_flag": flag(balance < 0),
+        "overdraft_limit_exceeded_flag": flag(limit.isNotNull() & (balance < -limit)),
+        "joint_account_flag": flag(F.col("active_customer_count") > 1),
+    })
+
+
+def account_activity(accounts: DataFrame, as_of) -> DataFrame:
+    """Days since the last activity (negative for future dates) and its band."""
+    return (accounts
+            .withColumn("days_since_last_activity",
+                        days_between(F.col("last_activity_date"), as_date(as_of)))
+            .withColumn("account_activity_status",
+                        activity_status(F.col("days_since_last_activity"))))
+
+
 def with_account_metrics(accounts: DataFrame, as_of) -> DataFrame:
     """Add age, open, balance, overdraft, joint and activity indicators.
 
     Needs the staged account columns and ``active_customer_count``.
     """
-    as_of = as_date(as_of)
-    age_end = F.coalesce(F.col("close_date"), as_of)
-    balance = F.col("current_balance")
-    limit = F.col("overdraft_limit")
-    return (
-        accounts
-        .withColumn("days_since_last_activity",
-                    days_between(F.col("last_activity_date"), as_of))
-        .withColumns({
-            "account_age_days": days_between(F.col("open_date"), age_end),
-            "account_age_months": months_between(F.col("open_date"), age_end),
-            "open_account_flag": flag(F.col("close_date").isNull()),
-            "negative_balance_flag": flag(balance < 0),
-            "overdraft_limit_exceeded_flag": flag(limit.isNotNull() & (balance < -limit)),
-            "joint_account_flag": flag(F.col("active_customer_count") > 1),
-            "account_activity_status": activity_status(F.col("days_since_last_activity")),
-        })
-    )
+    return account_activity(account_flags(account_age(accounts, as_of)), as_of)
 
 
 def account_metrics(account_stg: DataFrame, rel_summary: DataFrame, as_of) -> DataFrame:

@@ -63,36 +63,66 @@ def customer_name(first: F.Column, last: F.Column) -> F.Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def with_loan_metrics(loans: DataFrame, as_of) -> DataFrame:
-    """Add the loan metrics to staged loans that carry
-    ``scheduled_payment_count`` and ``late_payment_count`` (NULL without
-    payments)."""
+def loan_age_and_term(loans: DataFrame, as_of) -> DataFrame:
+    """Days and months from origination to ``as_of``; months from ``as_of``
+    to maturity, negative once past."""
     as_of = as_date(as_of)
-    original = F.col("original_principal")
-    balance = F.col("current_principal_balance")
-    status = F.col("loan_status")
-    dpd = F.col("days_past_due")
-    reduction = (original - balance).cast("decimal(18,2)")
     return loans.withColumns({
         "loan_age_days": days_between(F.col("origination_date"), as_of),
         "loan_age_months": months_between(F.col("origination_date"), as_of),
         "remaining_term_months": months_between(as_of, F.col("maturity_date")),
+    })
+
+
+def loan_principal_metrics(loans: DataFrame) -> DataFrame:
+    """Principal reduction, remaining and paid shares of the original
+    principal (NULL when it is 0) and the rate as a percentage."""
+    original = F.col("original_principal")
+    balance = F.col("current_principal_balance")
+    reduction = (original - balance).cast("decimal(18,2)")
+    return loans.withColumns({
         "principal_reduction_amount": reduction,
         "remaining_principal_ratio": ratio(balance, original, 8),
         "principal_paid_ratio": ratio(reduction, original, 8),
         "interest_rate_percent": (F.col("interest_rate") * 100).cast("decimal(12,6)"),
-        "delinquency_bucket": delinquency_bucket(dpd),
+    })
+
+
+def loan_delinquency(loans: DataFrame) -> DataFrame:
+    dpd = F.col("days_past_due")
+    return loans.withColumns({"delinquency_bucket": delinquency_bucket(dpd),
+                              "delinquent_flag": flag(dpd > 0)})
+
+
+def loan_status_flags(loans: DataFrame, as_of) -> DataFrame:
+    """Active, paid-off and charged-off status flags, and matured with a
+    balance left."""
+    status = F.col("loan_status")
+    return loans.withColumns({
         "active_loan_flag": flag(status == "ACTIVE"),
         "paid_off_flag": flag(status == "PAID_OFF"),
         "charged_off_flag": flag(status == "CHARGED_OFF"),
-        "delinquent_flag": flag(dpd > 0),
-        "matured_with_balance_flag": flag((F.col("maturity_date") < as_of) & (balance > 0)),
-        "late_payment_ratio": ratio(
-            F.col("late_payment_count").cast("decimal(20,0)"),
-            F.col("scheduled_payment_count").cast("decimal(18,4)"), 6),
+        "matured_with_balance_flag": flag((F.col("maturity_date") < as_date(as_of))
+                                          & (F.col("current_principal_balance") > 0)),
     })
 
 
+def loan_late_payment_ratio(loans: DataFrame) -> DataFrame:
+    """Late over scheduled payments, half up to 6 places; NULL without
+    payments."""
+    return loans.withColumn("late_payment_ratio", ratio(
+        F.col("late_payment_count").cast("decimal(20,0)"),
+        F.col("scheduled_payment_count").cast("decimal(18,4)"), 6))
+
+
+def with_loan_metrics(loans: DataFrame, as_of) -> DataFrame:
+    """Add the loan metrics to staged loans that carry
+    ``scheduled_payment_count`` and ``late_payment_count`` (NULL without
+    payments)."""
+    return loan_late_payment_ratio(loan_status_flags(loan_delinquency(
+        loan_principal_metrics(loan_age_and_term(loans, as_of))), as_of))
+
+
 def loan_metrics(loan_stg: DataFrame, payment_summary: DataFrame, as_of) -> DataFrame:
     counts = payment_summary.select("loan_id", "scheduled_payment_count",
                                     "late_payment_count")

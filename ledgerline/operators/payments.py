@@ -52,44 +52,85 @@ FCT_PAYMENT_COLUMNS = (
 )
 
 
+def payment_calendar(payments: DataFrame) -> DataFrame:
+    """First day of the scheduled and actual months; scheduled year and
+    month number."""
+    sched = F.col("scheduled_payment_date")
+    return payments.withColumns({
+        "scheduled_payment_month": F.trunc(sched, "month"),
+        "actual_payment_month": F.trunc(F.col("actual_payment_date"), "month"),
+        "scheduled_payment_year": F.year(sched),
+        "scheduled_payment_month_number": F.month(sched),
+    })
+
+
+def payment_timing(payments: DataFrame) -> DataFrame:
+    """Signed days from due to paid date and the late, early and on-time
+    flags; NULL days and three false flags without a paid date."""
+    delay = F.col("payment_days_from_due_date")
+    return (payments
+            .withColumn("payment_days_from_due_date",
+                        days_between(F.col("scheduled_payment_date"),
+                                     F.col("actual_payment_date")))
+            .withColumns({"late_payment_flag": flag(delay > 0),
+                          "early_payment_flag": flag(delay < 0),
+                          "on_time_payment_flag": flag(delay == 0)}))
+
+
+def _components() -> tuple[F.Column, F.Column, F.Column]:
+    return tuple(nz(F.col(c)) for c in ("principal_amount", "interest_amount", "fee_amount"))
+
+
+def payment_reconciliation(payments: DataFrame) -> DataFrame:
+    """Total minus scheduled, the sum of the components, and total minus that
+    sum, each NULL counting as 0."""
+    principal, interest, fee = _components()
+    calculated = (principal + interest + fee).cast("decimal(18,2)")
+    total = nz(F.col("total_payment_amount"))
+    return payments.withColumns({
+        "payment_variance_amount": (total - nz(F.col("scheduled_amount"))).cast("decimal(18,2)"),
+        "calculated_payment_amount": calculated,
+        "payment_allocation_variance": (total - calculated).cast("decimal(18,2)"),
+    })
+
+
+def payment_component_ratios(payments: DataFrame) -> DataFrame:
+    """Each component's share of the total, half up to 8 places; NULL when
+    the total is NULL or 0."""
+    principal, interest, fee = _components()
+    total = F.col("total_payment_amount")
+    return payments.withColumns({
+        "principal_payment_ratio": ratio(principal, total, 8),
+        "interest_payment_ratio": ratio(interest, total, 8),
+        "fee_payment_ratio": ratio(fee, total, 8),
+    })
+
+
+def payment_status_flags(payments: DataFrame) -> DataFrame:
+    status = F.col("payment_status")
+    return payments.withColumns({
+        "paid_flag": flag(status == "PAID"),
+        "partial_payment_flag": flag(status == "PARTIAL"),
+        "payment_failure_flag": flag(status.isin("MISSED", "FAILED")),
+        "reversed_payment_flag": flag(status == "REVERSED"),
+    })
+
+
+def payment_overdue(payments: DataFrame, as_of) -> DataFrame:
+    """Unpaid, due before ``as_of``, and neither PAID nor REVERSED (false for
+    a NULL status)."""
+    status = F.col("payment_status")
+    return payments.withColumn("overdue_payment_flag", flag(
+        F.col("actual_payment_date").isNull()
+        & (F.col("scheduled_payment_date") < as_date(as_of))
+        & status.isNotNull() & ~status.isin("PAID", "REVERSED")))
+
+
 def with_payment_metrics(payments: DataFrame, as_of) -> DataFrame:
     """Add calendar, timing, reconciliation, ratios and status flags to staged
     payments."""
-    as_of = as_date(as_of)
-    sched = F.col("scheduled_payment_date")
-    actual = F.col("actual_payment_date")
-    status = F.col("payment_status")
-    total = F.col("total_payment_amount")
-    principal, interest, fee = (nz(F.col(c)) for c in
-                                ("principal_amount", "interest_amount", "fee_amount"))
-    calculated = (principal + interest + fee).cast("decimal(18,2)")
-    delay = F.col("payment_days_from_due_date")
-    return (
-        payments
-        .withColumn("payment_days_from_due_date", days_between(sched, actual))
-        .withColumns({
-            "scheduled_payment_month": F.trunc(sched, "month"),
-            "actual_payment_month": F.trunc(actual, "month"),
-            "scheduled_payment_year": F.year(sched),
-            "scheduled_payment_month_number": F.month(sched),
-            "late_payment_flag": flag(delay > 0),
-            "early_payment_flag": flag(delay < 0),
-            "on_time_payment_flag": flag(delay == 0),
-            "payment_variance_amount": (nz(total) - nz(F.col("scheduled_amount"))).cast("decimal(18,2)"),
-            "calculated_payment_amount": calculated,
-            "payment_allocation_variance": (nz(total) - calculated).cast("decimal(18,2)"),
-            "principal_payment_ratio": ratio(principal, total, 8),
-            "interest_payment_ratio": ratio(interest, total, 8),
-            "fee_payment_ratio": ratio(fee, total, 8),
-            "paid_flag": flag(status == "PAID"),
-            "partial_payment_flag": flag(status == "PARTIAL"),
-            "payment_failure_flag": flag(status.isin("MISSED", "FAILED")),
-            "reversed_payment_flag": flag(status == "REVERSED"),
-            "overdue_payment_flag": flag(actual.isNull() & (sched < as_of)
-                                         & status.isNotNull()
-                                         & ~status.isin("PAID", "REVERSED")),
-        })
-    )
+    return payment_overdue(payment_status_flags(payment_component_ratios(
+        payment_reconciliation(payment_timing(payment_calendar(payments))))), as_of)
 
 
 def payment_metrics(payment_stg: DataFrame, as_of) -> DataFrame:

@@ -49,34 +49,56 @@ INT_TRANSACTION_COLUMNS = (
 )
 
 
-def transaction_measures(txn_stg: DataFrame) -> DataFrame:
-    """Calendar, category, credit/debit measures and status flags of staged
-    transactions, with the transaction's own branch as transaction_branch_id."""
+def transaction_calendar(txn: DataFrame) -> DataFrame:
+    """First day of month and quarter, year, month number, three-letter day
+    name and the Saturday-or-Sunday flag of the transaction date."""
     d = F.col("transaction_date")
+    return txn.withColumns({
+        "transaction_month": F.trunc(d, "month"),
+        "transaction_quarter": F.trunc(d, "quarter"),
+        "transaction_year": F.year(d),
+        "transaction_month_number": F.month(d),
+        "transaction_day_name": F.dayname(d),
+        "weekend_flag": flag(F.weekday(d) >= 5),
+    })
+
+
+def with_transaction_category(txn: DataFrame) -> DataFrame:
+    return txn.withColumn("transaction_category",
+                          transaction_category(F.col("transaction_type")))
+
+
+def credit_debit_measures(txn: DataFrame) -> DataFrame:
+    """Credit and debit amounts and 0/1 counters chosen by the indicator; all
+    0 for any other indicator."""
     ind = F.col("debit_credit_indicator")
     amount = F.col("amount")
     zero = F.lit(0).cast("decimal(18,2)")
-    return (
-        txn_stg
-        .withColumnsRenamed({"branch_id": "transaction_branch_id",
-                             "created_ts": "transaction_created_ts"})
-        .withColumns({
-            "transaction_month": F.trunc(d, "month"),
-            "transaction_quarter": F.trunc(d, "quarter"),
-            "transaction_year": F.year(d),
-            "transaction_month_number": F.month(d),
-            "transaction_day_name": F.dayname(d),
-            "weekend_flag": flag(F.weekday(d) >= 5),
-            "transaction_category": transaction_category(F.col("transaction_type")),
-            "credit_amount": F.when(ind == "CREDIT", amount).otherwise(zero).cast("decimal(18,2)"),
-            "debit_amount": F.when(ind == "DEBIT", amount).otherwise(zero).cast("decimal(18,2)"),
-            "credit_transaction_count": F.when(ind == "CREDIT", 1).otherwise(0).cast("int"),
-            "debit_transaction_count": F.when(ind == "DEBIT", 1).otherwise(0).cast("int"),
-            "posted_flag": flag(F.col("transaction_status") == "POSTED"),
-            "exception_transaction_flag": flag(F.col("transaction_status").isin(*EXCEPTION_STATUSES)),
-            "fee_transaction_flag": flag(F.col("transaction_type") == "FEE"),
-        })
-    )
+    return txn.withColumns({
+        "credit_amount": F.when(ind == "CREDIT", amount).otherwise(zero).cast("decimal(18,2)"),
+        "debit_amount": F.when(ind == "DEBIT", amount).otherwise(zero).cast("decimal(18,2)"),
+        "credit_transaction_count": F.when(ind == "CREDIT", 1).otherwise(0).cast("int"),
+        "debit_transaction_count": F.when(ind == "DEBIT", 1).otherwise(0).cast("int"),
+    })
+
+
+def transaction_flags(txn: DataFrame) -> DataFrame:
+    """Posted, exception and fee flags; false when unknown."""
+    status = F.col("transaction_status")
+    return txn.withColumns({
+        "posted_flag": flag(status == "POSTED"),
+        "exception_transaction_flag": flag(status.isin(*EXCEPTION_STATUSES)),
+        "fee_transaction_flag": flag(F.col("transaction_type") == "FEE"),
+    })
+
+
+def transaction_measures(txn_stg: DataFrame) -> DataFrame:
+    """Calendar, category, credit/debit measures and status flags of staged
+    transactions, with the transaction's own branch as transaction_branch_id."""
+    renamed = txn_stg.withColumnsRenamed({"branch_id": "transaction_branch_id",
+                                          "created_ts": "transaction_created_ts"})
+    return transaction_flags(credit_debit_measures(
+        with_transaction_category(transaction_calendar(renamed))))
 
 
 def fct_account_transaction(txn_stg: DataFrame, account_stg: DataFrame,
