@@ -11,7 +11,9 @@ Totals accept transactions however late they are for their business date:
 each micro-batch writes its partial sums per (account, day) to its own
 folder of a partials table (idempotent on retry), and the published totals
 sum the partials. No aggregation state is kept, and a busy account adds one
-partial row per day and batch, not one per transaction.
+partial row per day and batch, not one per transaction. ``compact_daily_flows``
+folds the partials into a snapshot of totals, after which reads combine the
+snapshot with newer batches only.
 """
 
 from __future__ import annotations
@@ -70,14 +72,56 @@ def start_daily_account_flows(spark: SparkSession, landing_dir: str, partials_di
     return writer.start()
 
 
-def daily_account_flows(spark: SparkSession, partials_dir: str) -> DataFrame:
-    """Current totals per account and day from the stored partials."""
-    return (spark.read.parquet(partials_dir)
-            .groupBy("account_id", "transaction_date").agg(
-                F.sum("credit_amount").cast("decimal(28,2)").alias("credit_amount"),
-                F.sum("debit_amount").cast("decimal(28,2)").alias("debit_amount"),
-                F.sum("net_amount").cast("decimal(28,2)").alias("net_amount"),
-                F.sum("transaction_count").cast("bigint").alias("transaction_count")))
+def _sum_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("account_id", "transaction_date").agg(
+        F.sum("credit_amount").cast("decimal(28,2)").alias("credit_amount"),
+        F.sum("debit_amount").cast("decimal(28,2)").alias("debit_amount"),
+        F.sum("net_amount").cast("decimal(28,2)").alias("net_amount"),
+        F.sum("transaction_count").cast("bigint").alias("transaction_count"))
+
+
+_TOTAL_COLUMNS = ["account_id", "transaction_date", "credit_amount", "debit_amount",
+                  "net_amount", "transaction_count"]
+
+
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
+    """(snapshot rows, last batch it covers), or (None, -1) without one."""
+    if not snapshot_dir:
+        return None, -1
+    try:
+        snapshots = spark.read.parquet(snapshot_dir)
+    except Exception:
+        return None, -1
+    through = snapshots.agg(F.max("through_batch")).first()[0]
+    if through is None:
+        return None, -1
+    return snapshots.filter(F.col("through_batch") == through).select(*_TOTAL_COLUMNS), through
+
+
+def daily_account_flows(spark: SparkSession, partials_dir: str,
+                        snapshot_dir: str | None = None) -> DataFrame:
+    """Current totals per account and day: the latest compacted snapshot
+    (if any) plus the partials of later batches. Partitions of batches the
+    snapshot covers are pruned from the scan."""
+    snapshot, through = _latest_snapshot(spark, snapshot_dir)
+    partials = spark.read.parquet(partials_dir).filter(F.col("batch_id") > through)
+    rows = partials.select(*_TOTAL_COLUMNS)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    return _sum_partials(rows)
+
+
+def compact_daily_flows(spark: SparkSession, partials_dir: str, snapshot_dir: str) -> int:
+    """Fold every committed partial into a new snapshot of totals, stored as
+    ``through_batch=<last batch>`` under ``snapshot_dir``; returns that batch.
+    Later reads scan this snapshot and newer partials only. Nothing is
+    deleted; older snapshots and partials stay for audit."""
+    last = spark.read.parquet(partials_dir).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    (daily_account_flows(spark, partials_dir, snapshot_dir)
+     .write.mode("overwrite").parquet(os.path.join(snapshot_dir, f"through_batch={last}")))
+    return last
 
 
 def stream_daily_account_flows(spark: SparkSession, landing_dir: str, target_dir: str,
@@ -88,4 +132,4 @@ def stream_daily_account_flows(spark: SparkSession, landing_dir: str, target_dir
     start_daily_account_flows(spark, landing_dir, partials,
                               os.path.join(target_dir, "_checkpoints", "daily_flows"),
                               dedup_delay).awaitTermination()
-    return daily_account_flows(spark, partials)
+    return daily_account_flows(spark, partials, os.path.join(target_dir, "daily_flow_totals"))
