@@ -79,63 +79,104 @@ def loan_runoff(loan: DataFrame, as_of) -> DataFrame:
                     .cast("decimal(18,2)").alias("straight_line_balance")))
 
 
-_MONEY = "decimal(18,2)"
+ALLOCATION_SCHEMA = T.StructType([
+    T.StructField("loan_payment_id", T.LongType()),
+    T.StructField("loan_id", T.LongType()),
+    T.StructField("instalment_number", T.IntegerType()),
+    T.StructField("interest_cents", T.LongType()),
+    T.StructField("fee_cents", T.LongType()),
+    T.StructField("principal_cents", T.LongType()),
+    T.StructField("closing_cents", T.LongType()),
+])
+
+
+def _allocate_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk payments sorted by loan, due date and id, carrying each loan's
+    balance and instalment count across batches.
+
+    Within a batch the loans advance together: step j handles the j-th
+    payment of every loan in the batch at once, in integer cents (rate in
+    millionths), so rounding is exact and memory is one batch.
+    """
+    carry_loan, carry_balance, carry_count = None, 0, 0
+    for b in batches:
+        if b.empty:
+            continue
+        loan = b["loan_id"].to_numpy(np.int64)
+        starts = np.r_[True, loan[1:] != loan[:-1]]
+        group = np.cumsum(starts) - 1
+        first_of_group = np.nonzero(starts)[0]
+        position = np.arange(len(b)) - first_of_group[group]
+        n_groups = len(first_of_group)
+        balance = b["principal_cents"].to_numpy(np.int64)[first_of_group].copy()
+        count = np.zeros(n_groups, dtype=np.int64)
+        if carry_loan is not None and loan[0] == carry_loan:
+            balance[0], count[0] = carry_balance, carry_count
+        rate = b["rate_e6"].to_numpy(np.int64)
+        paid = b["paid_cents"].to_numpy(np.int64)
+        fee_in = b["fee_cents"].to_numpy(np.int64)
+        missed = b["missed"].to_numpy(bool)
+        interest = np.zeros(len(b), dtype=np.int64)
+        fee = np.zeros(len(b), dtype=np.int64)
+        principal = np.zeros(len(b), dtype=np.int64)
+        closing = np.zeros(len(b), dtype=np.int64)
+        number = np.zeros(len(b), dtype=np.int64)
+        for step in range(int(position.max()) + 1):
+            rows = np.nonzero(position == step)[0]
+            g = group[rows]
+            bal = balance[g]
+            live = ~missed[rows]
+            i_part = np.where(live, _half_up_div(bal * rate[rows], 12_000_000), 0)
+            f_part = np.where(live, fee_in[rows], 0)
+            p_part = np.where(live, np.maximum(paid[rows] - i_part - f_part, 0), 0)
+            bal = np.maximum(bal - p_part, 0)
+            balance[g] = bal
+            count[g] += 1
+            interest[rows], fee[rows], principal[rows] = i_part, f_part, p_part
+            closing[rows], number[rows] = bal, count[g]
+        carry_loan, carry_balance, carry_count = loan[-1], balance[-1], count[-1]
+        yield pd.DataFrame({
+            "loan_payment_id": b["loan_payment_id"], "loan_id": loan,
+            "instalment_number": number.astype(np.int32), "interest_cents": interest,
+            "fee_cents": fee, "principal_cents": principal, "closing_cents": closing})
 
 
 def allocate_payments(loan: DataFrame, payment: DataFrame) -> DataFrame:
     """Replay each loan's payments in due order against its running balance.
 
-    Payments (exact repeats once) are grouped per loan, sorted by scheduled
-    date and id, and folded in the JVM: interest is the balance times the
-    monthly rate, rounded half up to cents; the fee and interest come out of
-    the amount paid first; the rest reduces the balance, never below zero. A
-    MISSED instalment allocates nothing. A loan's payments are its
-    instalments, so each group is bounded by the loan's term.
+    Payments (exact repeats once) of known loans are hash-partitioned by loan
+    and sorted within each partition by loan, scheduled date and id; each
+    task then walks its sorted rows once, carrying the balance. Interest is
+    the balance times the monthly rate, rounded half up to cents; the fee and
+    interest come out of the amount paid first; the rest reduces the balance,
+    never below zero. A MISSED instalment allocates nothing. No loan's
+    payments are gathered into one value, so a loan with very many payments
+    costs time in one task, not memory. A NULL rate or fee counts as 0.
     """
-    rows = (payment.dropDuplicates()
+    rows = (payment.distinct()
             .select("loan_payment_id", "loan_id", "scheduled_payment_date",
-                    clean_code(F.col("payment_status")).alias("status"),
-                    nz(F.col("total_payment_amount")).cast(_MONEY).alias("paid"),
-                    nz(F.col("fee_amount")).cast(_MONEY).alias("fee")))
-    loans = loan.select("loan_id", F.col("original_principal").cast(_MONEY).alias("principal"),
-                        F.col("interest_rate").alias("rate"))
-    grouped = (rows.join(loans, "loan_id", "inner")
-               .groupBy("loan_id", "principal", "rate")
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   "scheduled_payment_date", "loan_payment_id", "status", "paid", "fee")))
-                   .alias("payments")))
-
-    out_type = ("array<struct<loan_payment_id:bigint,instalment_number:int,"
-                "interest_amount:decimal(18,2),fee_amount:decimal(18,2),"
-                "principal_amount:decimal(18,2),allocated_total:decimal(18,2),"
-                "closing_balance:decimal(18,2)>>")
-    start = F.struct(F.col("principal").alias("balance"),
-                     F.array().cast(out_type).alias("rows"))
-
-    def step(acc, p):
-        balance = acc["balance"]
-        missed = p["status"] == "MISSED"
-        zero = F.lit(0).cast(_MONEY)
-        interest = F.when(missed, zero).otherwise(
-            F.round(balance * F.col("rate") / 12, 2)).cast(_MONEY)
-        fee = F.when(missed, zero).otherwise(p["fee"]).cast(_MONEY)
-        principal = F.when(missed, zero).otherwise(
-            F.greatest(p["paid"] - interest - fee, zero)).cast(_MONEY)
-        closing = F.greatest(balance - principal, zero).cast(_MONEY)
-        row = F.struct(
-            p["loan_payment_id"].alias("loan_payment_id"),
-            (F.size(acc["rows"]) + 1).cast("int").alias("instalment_number"),
-            interest.alias("interest_amount"), fee.alias("fee_amount"),
-            principal.alias("principal_amount"),
-            (interest + fee + principal).cast(_MONEY).alias("allocated_total"),
-            closing.alias("closing_balance"))
-        return F.struct(closing.alias("balance"),
-                        F.concat(acc["rows"], F.array(row)).alias("rows"))
-
-    folded = grouped.select("loan_id", F.aggregate("payments", start, step)["rows"].alias("rows"))
-    return folded.select("loan_id", F.inline("rows")).select(
-        "loan_payment_id", "loan_id", "instalment_number", "interest_amount", "fee_amount",
-        "principal_amount", "allocated_total", "closing_balance")
+                    (clean_code(F.col("payment_status")) == "MISSED").alias("missed"),
+                    (nz(F.col("total_payment_amount")) * 100).cast("bigint").alias("paid_cents"),
+                    (nz(F.col("fee_amount")) * 100).cast("bigint").alias("fee_cents")))
+    loans = loan.select("loan_id",
+                        (F.col("original_principal") * 100).cast("bigint").alias("principal_cents"),
+                        (nz(F.col("interest_rate")) * 1_000_000).cast("bigint").alias("rate_e6"))
+    ordered = (rows.withColumn("missed", F.coalesce(F.col("missed"), F.lit(False)))
+               .join(loans, "loan_id", "inner")
+               .repartition("loan_id")
+               .sortWithinPartitions("loan_id", "scheduled_payment_date", "loan_payment_id"))
+    allocated = ordered.mapInPandas(_allocate_sorted, ALLOCATION_SCHEMA)
+
+    def money(c: str) -> F.Column:
+        return (F.col(c) / 100).cast("decimal(18,2)")
+
+    return allocated.select(
+        "loan_payment_id", "loan_id", "instalment_number",
+        money("interest_cents").alias("interest_amount"), money("fee_cents").alias("fee_amount"),
+        money("principal_cents").alias("principal_amount"),
+        ((F.col("interest_cents") + F.col("fee_cents") + F.col("principal_cents")) / 100)
+        .cast("decimal(18,2)").alias("allocated_total"),
+        money("closing_cents").alias("closing_balance"))
 
 
 AMORTIZATION_SCHEMA = T.StructType([

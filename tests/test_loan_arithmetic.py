@@ -183,3 +183,20 @@ def test_amortization_matches_replay_on_test_tables(spark):
                                                   r.term_months, levels[r.loan_id])
     assert got.keys() == want.keys()
     assert all(sorted(got[k]) == want[k] for k in want)
+
+
+def test_allocation_carries_balances_across_small_batches(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    raw = RawTables(spark, data_dir)
+    want = replay_allocation(raw.loan.toPandas(), raw.payment.toPandas())
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        got = {r.loan_payment_id: (r.instalment_number, r.interest_amount, r.fee_amount,
+                                   r.principal_amount, r.closing_balance)
+               for r in lending.allocate_payments(spark, data_dir).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got.keys() == want.keys()
+    assert all(got[k] == (want[k][0], *want[k][1:]) for k in want)
