@@ -138,11 +138,6 @@ DECLARED_TESTS: tuple[tuple[str, str, str, object], ...] = (
 )
 
 
-def _result(model: str, column: str, test: str, failures: F.Column) -> list[F.Column]:
-    return [F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-            F.lit(test).alias("test"), failures.cast("bigint").alias("failures")]
-
-
 def _stacked(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
     """(column_name, value) pairs of ``columns``, one per row and column, NULL
     values left out."""
@@ -181,9 +176,11 @@ def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFr
     for model, columns in not_null.items():
         one_row = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}")
                                       for i, c in enumerate(columns)])
-        frames.append(one_row.select(F.explode(F.array(*[
-            F.struct(*_result(model, c, "not_null", F.col(f"_{i}")))
-            for i, c in enumerate(columns)])).alias("r")).select("r.*"))
+        # One stack expression turns the counts into one row per test.
+        rows = ", ".join(f"'{model}', '{c}', 'not_null', CAST(_{i} AS BIGINT)"
+                         for i, c in enumerate(columns))
+        frames.append(one_row.selectExpr(
+            f"stack({len(columns)}, {rows}) AS (model, column_name, test, failures)"))
 
     # Values outside their lists are rare; only they are stacked and counted,
     # so the check is one filtered pass, not one distinct aggregate per column.
