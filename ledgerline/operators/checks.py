@@ -9,8 +9,6 @@ Spark runs as one job.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +33,14 @@ ACCEPTED_VALUES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union by column name, pairing frames in a balanced tree: each union
+    re-checks the plan below it, so a balanced tree checks far less than a
+    left-deep chain when many frames are combined."""
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
