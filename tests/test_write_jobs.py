@@ -222,3 +222,15 @@ def test_csv_round_trip_of_the_test_tables(spark):
             back = loading.read_loaded_table(spark, os.path.join(out, "raw"), name)
             assert back.exceptAll(raw[name]).count() == 0, name
             assert raw[name].exceptAll(back).count() == 0, name
+
+
+def test_views_expose_models_to_sql(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    wh = BankWarehouse(spark, data_dir)
+    names = wh.publish_views()
+    assert set(names) == set(BankWarehouse.STAGED + BankWarehouse.INTERMEDIATE)
+    via_sql = spark.sql("SELECT * FROM int_loan")
+    assert via_sql.columns == wh.int_loan.columns
+    assert via_sql.exceptAll(wh.int_loan).count() == 0
+    assert spark.sql("SELECT count(*) AS n FROM stg_account_transaction").first().n == \
+        RawTables(spark, data_dir).transaction.count()
