@@ -4,7 +4,7 @@ Each table lists its columns in source-file order with their Spark types, the
 columns the source system declares required, the maximum length in characters
 of every string column, and the number of digits allowed in the first-column id.
 Loading, schema validation and the raw-table checks all read from here, so a
-change to the declared contract is made in one place.
+change to the declared schema is made in one place.
 """
 
 from __future__ import annotations
