@@ -5,7 +5,9 @@ included, so they are removed by ``dropDuplicatesWithinWatermark`` on
 transaction_id with a watermark on the arrival time: a copy is either still
 in the deduplication state or older than the watermark, and dropped in both
 cases. The delay only has to cover how far arrival order may run backwards
-(three days in the feeds seen so far); it bounds the state.
+between micro-batches (three days in the feeds seen so far); it bounds the
+state. Each micro-batch takes every extract landed by then, so files landed
+together never race each other.
 
 Totals accept transactions however late they are for their business date:
 each micro-batch writes its partial sums per (account, day) to its own
@@ -55,7 +57,10 @@ def start_daily_account_flows(spark: SparkSession, landing_dir: str, partials_di
     its checkpoint); None leaves the session's setting."""
     if state_store:
         spark.conf.set(STATE_STORE_CONF, state_store)
-    feed = staging.stg_account_transaction(read_feed(spark, landing_dir, "account_transaction"))
+    # Every landed file is taken in the next micro-batch: files landed together
+    # are then deduplicated together, whatever their modification order.
+    feed = staging.stg_account_transaction(
+        read_feed(spark, landing_dir, "account_transaction", max_files_per_trigger=None))
     # Watermarks need a zoned timestamp; arrival times are read as UTC.
     unique = (feed.withColumn("_arrival", F.to_utc_timestamp(F.col("created_ts"), "UTC"))
               .withWatermark("_arrival", dedup_delay)

@@ -24,11 +24,14 @@ from ledgerline.sources.tables import RawTables
 
 
 def read_feed(spark: SparkSession, landing_dir: str, table: str,
-              max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's extract files as a stream with the declared schema."""
-    return (spark.readStream.schema(TABLES[table].schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(extract_pattern(landing_dir, table)))
+              max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A table's extract files as a stream with the declared schema; each
+    micro-batch takes up to ``max_files_per_trigger`` new files (all that
+    have landed when None)."""
+    reader = spark.readStream.schema(TABLES[table].schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(extract_pattern(landing_dir, table))
 
 
 def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition: str,

@@ -42,18 +42,23 @@ def test_facts_and_daily_flows_are_exactly_once(spark):
     first = [_txn(1, 1, day1, "10.00"), _txn(2, 1, day1, "4.00", "DEBIT"),
              _txn(3, 9, day1, "1.00")]
     # Transaction 1 is delivered again in the second file (an identical copy);
-    # transaction 4 arrives a month after its own date.
+    # transaction 4 is dated a month before it arrives. Files hold rows in
+    # arrival order, as the feed delivers them.
+    day0 = dt.date(2026, 6, 1)
     second = [_txn(1, 1, day1, "10.00"), _txn(5, 2, day2, "3.00"),
-              _txn(4, 1, day1, "2.00", arrived=dt.datetime(2026, 8, 1, 9))]
-    raw_frame(spark, "account_transaction", first).write.parquet(
-        os.path.join(landing, "account_transaction.parquet.1"))
+              _txn(4, 1, day0, "2.00", arrived=dt.datetime(2026, 7, 2, 18))]
+
+    def land(rows, name):
+        (raw_frame(spark, "account_transaction", rows).coalesce(1).sortWithinPartitions(
+            "created_ts").write.parquet(os.path.join(landing, name)))
+
+    land(first, "account_transaction.parquet.1")
     out = os.path.join(base, "out")
     assert facts.stream_transaction_facts(spark, landing, lookups, out).count() == 2
     flows_out = os.path.join(base, "flows")
     daily_flows.stream_daily_account_flows(spark, landing, flows_out).collect()
 
-    raw_frame(spark, "account_transaction", second).write.parquet(
-        os.path.join(landing, "account_transaction.parquet.2"))
+    land(second, "account_transaction.parquet.2")
     fact = facts.stream_transaction_facts(spark, landing, lookups, out)
     assert sorted(r.transaction_id for r in fact.collect()) == [1, 1, 2, 4, 5]
     again = facts.stream_transaction_facts(spark, landing, lookups, out)
@@ -63,7 +68,8 @@ def test_facts_and_daily_flows_are_exactly_once(spark):
                                                    r.transaction_count)
               for r in daily_flows.stream_daily_account_flows(spark, landing, flows_out).collect()}
     assert totals == {
-        (1, day1): (D("12.00"), D("4.00"), D("8.00"), 3),
+        (1, day1): (D("10.00"), D("4.00"), D("6.00"), 2),
+        (1, day0): (D("2.00"), D("0.00"), D("2.00"), 1),
         (9, day1): (D("1.00"), D("0.00"), D("1.00"), 1),
         (2, day2): (D("3.00"), D("0.00"), D("3.00"), 1),
     }
