@@ -23,8 +23,14 @@ from ledgerline.sources.loading import extract_pattern
 from ledgerline.sources.tables import RawTables
 
 
+# Extract files per micro-batch for the fact streams: bounded so a backlog is
+# worked off in several commits, large enough that many small files do not
+# each cost a commit. Appends do not depend on the order within a batch.
+FACT_FILES_PER_TRIGGER = 64
+
+
 def read_feed(spark: SparkSession, landing_dir: str, table: str,
-              max_files_per_trigger: int | None = 1) -> DataFrame:
+              max_files_per_trigger: int | None = FACT_FILES_PER_TRIGGER) -> DataFrame:
     """A table's extract files as a stream with the declared schema; each
     micro-batch takes up to ``max_files_per_trigger`` new files (all that
     have landed when None)."""
