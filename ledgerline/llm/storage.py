@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ledgerline.session import run_dir
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and read it back.
+
+    Later steps then start from files that outlive lost executors, instead of
+    repeating the work that led to them.
+    """
+    path = run_dir(frame.sparkSession, f"llm-{name}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
