@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (byte_pairs, language, mixing, near_duplicates, quality_rules, secrets,
-                            site_quality, toxicity)
+from ledgerline.llm import (byte_pairs, language, mixing, near_duplicates, neighbours, quality_rules,
+                            repeated_passages, secrets, site_quality, toxicity)
 from ledgerline.llm.textual import table
 
 
@@ -85,3 +85,16 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def search_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = neighbours.usable_vectors(table(spark, data_dir, "embeddings"))
+    return neighbours.nearest_vectors(vectors.where("id % 50 = 0"), vectors)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document loses to repeated passages, and a digest of the rest."""
+    left = repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
