@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.key_filter import build_filter, may_hold
 from ledgerline.llm.storage import stored
 
 WORDS = 5
@@ -171,6 +172,25 @@ def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_linked, "a long, b long")
 
 
+def _sets_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``pairs``, and of some others.
+
+    The ids go to the texts as a filter of bounded size; no text is shuffled.
+    """
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        build_filter(members.select(F.xxhash64("doc_id").alias("key")), "key"))
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            some = batch[may_hold(wanted.value, batch["key"].to_numpy())]
+            yield pd.DataFrame({"doc_id": some["doc_id"],
+                                "shingles": [shingles(text).tobytes() for text in some["text"]]})
+
+    return (texts.select("doc_id", F.xxhash64("doc_id").alias("key"), "text")
+            .mapInPandas(sets, "doc_id long, shingles binary"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each document.
 
@@ -190,11 +210,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "sets")
     pairs = stored(candidate_pairs(distinct), "pairs")
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    hashes = F.pandas_udf(lambda x: x.map(lambda text: shingles(text).tobytes(),
-                                          na_action=None), "binary")
-    sets = stored(texts.join(members, "doc_id").select("doc_id", hashes("text").alias("shingles")),
-                  "shingles")
+    sets = stored(_sets_of(texts, pairs), "shingles")
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(confirm_links(nearest, sets), "confirmed")
     roots = connected_components(links)

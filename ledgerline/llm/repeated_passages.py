@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from ledgerline.llm.key_filter import build_filter, may_hold
 from ledgerline.llm.storage import stored
 
 WINDOW = 35
@@ -30,7 +31,6 @@ GRAM = 8
 SHARD = 4_000  # stretches whose passages share one automaton
 CROWD = 20_000  # occurrences from which a name is dealt to several tasks
 MOST_CROWDS = 100_000
-MOST_BITS = 30  # at most 128 MB for the filter of recurring names
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,19 +88,6 @@ def _names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "times": np.concatenate([p[3] for p in parts])})
 
 
-def _filter_bits(recurring: DataFrame) -> tuple[int, np.ndarray]:
-    """A bit for the leading bits of each recurring name, 16 places per name."""
-    count = recurring.count()
-    bits = min(MOST_BITS, max(16, int(16 * count).bit_length()))
-    place = F.shiftrightunsigned("name", 64 - bits)
-    words = (recurring.groupBy(F.shiftright(place, 6).alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - bits})"
-                                  " & 63 as int))")).alias("set")).toPandas())
-    table = np.zeros(max(1, 1 << (bits - 6)), dtype=np.int64)
-    table[words["word"]] = words["set"]
-    return bits, table.view(np.uint64)
-
-
 def _shard_hits(texts: dict[str, list[tuple[int, int]]], split: bool) -> pd.DataFrame:
     """Located passages of a shard: doc_id, start and end in words.
 
@@ -193,20 +180,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                      "passage-names")
     total = counted.agg(F.sum("times")).first()[0] or 0
     crowds = counted.where(F.col("times") > max(CROWD, total // MOST_CROWDS)).toPandas()
-    recurring = session.broadcast((*_filter_bits(counted), dict(
+    recurring = session.broadcast((build_filter(counted, "name"), dict(
         zip(crowds["name"], -(-crowds["times"] // CROWD)))))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits, table, parts = recurring.value
+        known, parts = recurring.value
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = (text or "").encode("utf-8").split()
                 names, first, last, _ = stretches(words)
-                place = names.view(np.uint64) >> np.uint64(64 - bits)
-                seen = (table[(place >> np.uint64(6)).astype(np.int64)]
-                        >> (place & np.uint64(63))) & np.uint64(1)
-                for k in np.flatnonzero(seen).tolist():
+                for k in np.flatnonzero(may_hold(known, names)).tolist():
                     name, start = int(names[k]), int(first[k])
                     share = parts.get(name, 0)
                     rows.append((name, share > 0, doc_id % share if share else 0, doc_id, start,
