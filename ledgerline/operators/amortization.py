@@ -29,15 +29,17 @@ def due_offset_days(instalment: F.Column) -> F.Column:
     return F.bround(instalment * F.lit(DAYS_PER_MONTH), 0).cast("int")
 
 
+def level_payment_unrounded(p: F.Column, annual_rate: F.Column, n: F.Column) -> F.Column:
+    """p * r / (1 - (1 + r)^-n), in a form that keeps all digits at small rates."""
+    r = annual_rate / 12
+    return F.when(r > 0, p * r / -F.expm1(-n * F.log1p(r))).otherwise(p / n)
+
+
 def level_payment(principal: F.Column, annual_rate: F.Column, term: F.Column) -> F.Column:
     """Level monthly instalment, rounded half up to cents; NULL when the term is
     not positive or an input is NULL."""
     p = principal.cast("double")
-    r = annual_rate.cast("double") / 12
-    n = term.cast("double")
-    growth = F.pow(1 + r, n)
-    annuity = p * r * growth / (growth - 1)
-    raw = F.when(r > 0, annuity).otherwise(p / n)
+    raw = level_payment_unrounded(p, annual_rate.cast("double"), term.cast("double"))
     return F.when((term > 0) & principal.isNotNull() & annual_rate.isNotNull(),
                   F.round(raw, 2).cast("decimal(18,2)"))
 

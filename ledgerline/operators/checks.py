@@ -118,34 +118,51 @@ def check_accepted_values(raw: dict[str, DataFrame],
     return union_all(frames)
 
 
+def missing_values(child: DataFrame, column: str, parent: DataFrame,
+                   parent_key: str) -> DataFrame:
+    """Non-NULL values of ``column`` without an equal parent key, with their rows.
+
+    The child's values are counted before they meet the parent, so a value that
+    very many rows share is one row of the join. The result is usually tiny; its
+    own shuffle lets Spark see that, and broadcast it to what it is joined with.
+    """
+    counted = (child.filter(F.col(column).isNotNull()).groupBy(column)
+               .agg(F.count(F.lit(1)).alias("rows")))
+    return (counted.join(parent.select(F.col(parent_key).alias(column)), column, "left_anti")
+            .repartition(column))
+
+
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL key has no equal parent key."""
-    keys = parent.select(F.col(parent_key).alias(column))
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    missing = missing_values(child, column, parent, parent_key).select(column)
+    return child.join(missing, column, "left_semi")
 
 
 def check_foreign_keys(raw: dict[str, DataFrame], fks=FOREIGN_KEYS) -> DataFrame:
     frames = []
     for table, column, parent in fks:
-        o = orphans(raw[table].select(column), column, raw[parent], TABLES[parent].key)
-        frames.append(o.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                            F.count_distinct(column).alias("orphan_values"))
-                      .select(F.lit(table).alias("table_name"),
-                              F.lit(column).alias("column_name"),
-                              F.lit(parent).alias("parent_table"), "orphan_rows",
-                              "orphan_values"))
+        missing = missing_values(raw[table], column, raw[parent], TABLES[parent].key)
+        frames.append(missing.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_values"))
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                    F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_values"))
     return union_all(frames)
 
 
 def foreign_key_orphans(raw: dict[str, DataFrame], fks=FOREIGN_KEYS) -> DataFrame:
+    """Each orphan row once, whatever its copies."""
     frames = []
     for table, column, parent in fks:
         key = TABLES[table].key
-        o = orphans(raw[table].select(key, column), column, raw[parent], TABLES[parent].key)
-        frames.append(o.select(F.lit(table).alias("table_name"),
-                               F.lit(column).alias("column_name"),
-                               F.col(key).alias("record_id"),
-                               F.col(column).alias("missing_value")).distinct())
+        missing = missing_values(raw[table], column, raw[parent], TABLES[parent].key)
+        rows = raw[table].select(F.col(key).alias("record_id"), F.col(column).alias(
+            "missing_value")).filter("missing_value IS NOT NULL")
+        found = rows.join(missing.select(F.col(column).alias("missing_value")), "missing_value",
+                          "left_semi")
+        frames.append(found.distinct().select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            "record_id", "missing_value"))
     return union_all(frames)
 
 

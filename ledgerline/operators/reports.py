@@ -52,17 +52,24 @@ def distinct_transactions(fct_txn: DataFrame) -> DataFrame:
     return fct_txn.distinct()
 
 
-def account_monthly_flows(fct_txn: DataFrame) -> DataFrame:
+def account_monthly_flows(txn: DataFrame, known: DataFrame) -> DataFrame:
+    """Posted flows per account and month over transactions with their
+    measures (``txn``), for the ``known`` accounts.
+
+    Transactions are summed to account-months before they meet the accounts,
+    so a busy account is a few rows of that join.
+    """
     posted = distinct_transactions(
-        fct_txn.filter(F.col("posted_flag")).select(
+        txn.filter(F.col("posted_flag")).select(
             "transaction_id", "account_id", "transaction_month", "credit_amount",
             "debit_amount", "signed_amount"))
-    return posted.groupBy("account_id", "transaction_month").agg(
+    flows = posted.groupBy("account_id", "transaction_month").agg(
         _money_sum("credit_amount").alias("credit_amount"),
         _money_sum("debit_amount").alias("debit_amount"),
         _money_sum("signed_amount").alias("net_amount"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
+    return flows.join(known, "account_id", "left_semi")
 
 
 def branch_activity_summary(int_txn: DataFrame) -> DataFrame:
@@ -149,22 +156,26 @@ def overdraft_exception_report(int_account: DataFrame) -> DataFrame:
                     .cast("decimal(18,2)").alias("excess_amount")))
 
 
-def top_merchants_by_spend(fct_txn: DataFrame, top_n: int = 10) -> DataFrame:
-    """Per year, the ``top_n`` merchants by posted card spend.
+def top_merchants_by_spend(txn: DataFrame, known: DataFrame, top_n: int = 10) -> DataFrame:
+    """Per year, the ``top_n`` merchants by posted card spend of ``known`` accounts.
 
+    Spend is summed per merchant and account before it meets the accounts.
     The rank filter lets Spark keep only a per-partition top-n of each year
     before the shuffle that ranks a year's merchants together.
     """
     spend = distinct_transactions(
-        fct_txn.filter(F.col("posted_flag") & F.col("merchant_name").isNotNull()
+        txn.filter(F.col("posted_flag") & F.col("merchant_name").isNotNull()
                        & (F.col("debit_credit_indicator") == "DEBIT"))
         .select("transaction_id", "transaction_year", "merchant_name", "account_id",
                 "debit_amount"))
     merchants = (spend.withColumn("merchant", F.upper(trim_spaces(F.col("merchant_name"))))
+                 .groupBy("transaction_year", "merchant", "account_id").agg(
+                     _money_sum("debit_amount").alias("spend"), F.count(F.lit(1)).alias("n"))
+                 .join(known, "account_id", "left_semi")
                  .groupBy("transaction_year", "merchant").agg(
-                     _money_sum("debit_amount").alias("total_spend"),
-                     F.count(F.lit(1)).alias("transaction_count"),
-                     F.count_distinct("account_id").alias("account_count")))
+                     _money_sum("spend").alias("total_spend"),
+                     F.sum("n").alias("transaction_count"),
+                     F.count(F.lit(1)).alias("account_count")))
     order = Window.partitionBy("transaction_year").orderBy(
         F.col("total_spend").desc(), F.col("merchant").asc())
     return (merchants.withColumn("spend_rank", F.row_number().over(order))
@@ -183,19 +194,19 @@ def payment_reconciliation_breaks(fct_payment: DataFrame) -> DataFrame:
             .distinct())
 
 
-def approx_active_accounts_by_branch_month(fct_txn: DataFrame, rel: DataFrame,
+def approx_active_accounts_by_branch_month(txn: DataFrame, known: DataFrame, rel: DataFrame,
                                            rsd: float = 0.01) -> DataFrame:
     """Accounts and linked customers transacting per home branch and month.
 
-    Transactions are first reduced to distinct (branch, month, account)
-    triples; counting them gives the accounts exactly at no extra cost, and
-    the join to relationships then touches one row per active account and
-    month instead of every transaction. Customers are estimated with a
+    Transactions are first reduced to distinct account-months; the joins to
+    accounts (for the branch) and relationships then touch these instead of
+    every transaction, and counting them gives the accounts exactly. Customers are estimated with a
     HyperLogLog sketch (relative error ``rsd``) per group; groups are branch
     by month, which does not grow with the data, so sketch memory is bounded.
     """
     keys = ["account_branch_id", "transaction_month"]
-    active = fct_txn.select(*keys, "account_id").distinct()
+    active = (txn.select("transaction_month", "account_id").distinct()
+              .join(known, "account_id").select(*keys, "account_id"))
     accounts = active.groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_accounts"))
     # Kept apart from the account count: one aggregate mixing a distinct count
     # with the sketch would carry a sketch per account.
@@ -328,7 +339,8 @@ def product_performance_summary(int_account: DataFrame, dim_loan: DataFrame,
                     "posted_transaction_count", "posted_transaction_amount"))
 
 
-def customer_transaction_activity(fct_txn: DataFrame, rel: DataFrame) -> DataFrame:
+def customer_transaction_activity(txn: DataFrame, known: DataFrame,
+                                  rel: DataFrame) -> DataFrame:
     """Per customer and month, posted credits, debits, net flow and
     transactions over the accounts the customer holds (relationship flagged
     active); a joint account's activity counts once for each holder.
@@ -336,7 +348,7 @@ def customer_transaction_activity(fct_txn: DataFrame, rel: DataFrame) -> DataFra
     Transactions are reduced to one row per account and month first, so the
     many-to-many join to holders touches account-months, not transactions.
     """
-    flows = account_monthly_flows(fct_txn)
+    flows = account_monthly_flows(txn, known)
     holders = (rel.filter(F.col("active_flag") == F.lit(True))
                .select("customer_id", "account_id").distinct())
     return (flows.join(holders, "account_id", "inner")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.logic import nz
-from ledgerline.operators.checks import union_all
+from ledgerline.operators.checks import missing_values, union_all
 
 ERROR = "error"
 WARN = "warn"
@@ -73,11 +73,16 @@ def with_shared_flag(df: DataFrame, column: str, flag_name: str) -> DataFrame:
 def with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame,
                      flag_name: str) -> DataFrame:
     """Flag rows whose ``column`` value exists among ``parent_keys`` (a
-    one-column frame). Rows with a NULL value get NULL."""
-    keys = parent_keys.toDF(column).distinct().withColumn(flag_name, F.lit(True))
-    return (df.join(keys, column, "left")
+    one-column frame). Rows with a NULL value get NULL.
+
+    Only the values without a parent, found from the different values, are
+    joined back to the rows: a few keys, however busy any one value is.
+    """
+    missing = (missing_values(df, column, parent_keys, parent_keys.columns[0])
+               .select(column, F.lit(False).alias(flag_name)))
+    return (df.join(missing, column, "left")
             .withColumn(flag_name, F.when(F.col(column).isNotNull(),
-                                          F.coalesce(F.col(flag_name), F.lit(False)))))
+                                          F.coalesce(F.col(flag_name), F.lit(True)))))
 
 
 def rules_branch(branch: DataFrame) -> DataFrame:

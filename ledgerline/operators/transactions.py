@@ -101,6 +101,16 @@ def transaction_measures(txn_stg: DataFrame) -> DataFrame:
         with_transaction_category(transaction_calendar(renamed))))
 
 
+def known_accounts(account_stg: DataFrame, product_stg: DataFrame,
+                   branch_stg: DataFrame) -> DataFrame:
+    """(account_id, account_branch_id) of the accounts the fact admits: those
+    whose product and home branch exist."""
+    accounts = account_stg.select("account_id", "product_id", "branch_id")
+    return (accounts.join(product_stg.select("product_id"), "product_id", "left_semi")
+            .join(branch_stg.select("branch_id"), "branch_id", "left_semi")
+            .select("account_id", F.col("branch_id").alias("account_branch_id")).distinct())
+
+
 def fct_account_transaction(txn_stg: DataFrame, account_stg: DataFrame,
                             product_stg: DataFrame, branch_stg: DataFrame) -> DataFrame:
     """The transaction fact: transactions of accounts whose product and home

@@ -28,12 +28,14 @@ def write_marts(wh: BankWarehouse, target_dir: str) -> dict[str, int]:
     def store(name: str, df: DataFrame):
         def job() -> int:
             obs = Observation()
-            rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            rows = df
             if name in MART_PARTITIONS:
                 # Rebalance by the partition column: adaptive execution splits
                 # large years and merges small ones, so each year folder gets
                 # files of the advisory size instead of one file per task.
                 rows = rows.hint("rebalance", MART_PARTITIONS[name])
+            # Counted after the shuffle: a map stage that runs again adds nothing.
+            rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
             writer = rows.write.mode("overwrite")
             if name in MART_PARTITIONS:
                 writer = writer.partitionBy(MART_PARTITIONS[name])

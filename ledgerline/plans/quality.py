@@ -100,8 +100,19 @@ def rules_loan_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rules_loan_payment(raw["loan_payment"], raw["loan"])
 
 
-def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return rules.quarantine_labels(rules.all_rule_results(_raw(spark, data_dir), as_of))
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                            target_dir: str | None = None) -> DataFrame:
+    """Store quarantined rows with their labels apart from valid rows, and
+    return the labels of every row that breaks a rule.
+
+    Written under ``target_dir`` (by default a new folder in the shared
+    checkpoint folder) as ``split_rows`` lays it out.
+    """
+    target = target_dir or run_dir(spark, "quarantine_invalid_rows")
+    raw = _raw(spark, data_dir)
+    labels = _store_labels(spark, rules.all_rule_results(raw, as_of), target)
+    split_rows(raw, labels, target)
+    return labels
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -109,34 +120,21 @@ def quality_scorecard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return rules.quality_scorecard(violations, rules.scorecard_grid(spark))
 
 
-def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                      target_dir: str | None = None) -> DataFrame:
-    """Evaluate every business rule, store the results and split each raw
-    table into valid and quarantined rows.
+def _store_labels(spark: SparkSession, violations: DataFrame, target: str) -> DataFrame:
+    path = os.path.join(target, "quarantine_labels")
+    rules.quarantine_labels(violations).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
-    Written under ``target_dir`` (a new folder in the shared checkpoint folder
-    by default): ``violations``, ``quarantine_labels``, ``scorecard``, and per
-    table ``rows/<table>`` partitioned by ``row_state``: the folder
-    ``row_state=valid`` holds the valid rows and ``row_state=quarantined`` the
-    quarantined ones with their failed rules. The rule results are written
-    once and read back, so the split does not recompute the rules; each
-    table is split in one pass, with its counts observed while writing.
-    Returns rows checked, quarantined and valid per table.
-    """
-    target = target_dir or run_dir(spark, "quality_rules_run")
-    raw = _raw(spark, data_dir)
-    rules.all_rule_results(raw, as_of).write.mode("overwrite").parquet(
-        os.path.join(target, "violations"))
-    violations = spark.read.parquet(os.path.join(target, "violations"))
-    run_together({
-        "labels": lambda: rules.quarantine_labels(violations).write.mode("overwrite").parquet(
-            os.path.join(target, "quarantine_labels")),
-        "scorecard": lambda: rules.quality_scorecard(
-            violations, rules.scorecard_grid(spark)).write.mode("overwrite").parquet(
-            os.path.join(target, "scorecard")),
-    })
-    labels = spark.read.parquet(os.path.join(target, "quarantine_labels"))
 
+def split_rows(raw: dict[str, DataFrame], labels: DataFrame,
+               target: str) -> dict[str, tuple[int, int]]:
+    """Store every raw table split into valid and quarantined rows; returns the
+    rows checked and quarantined per table.
+
+    ``rows/<table>`` is partitioned by ``row_state``: ``valid`` rows, and
+    ``quarantined`` ones with their failed rules. Each table is split in one
+    pass, with its counts observed while writing.
+    """
     def split(name: str):
         decl = TABLES[name]
 
@@ -153,8 +151,33 @@ def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
             return counts.get["rows"], counts.get["held"]
         return job
 
-    done = run_together({name: split(name) for name in TABLES})
-    summary = [(name, rows, held, rows - held) for name, (rows, held) in done.items()]
+    return run_together({name: split(name) for name in TABLES})
+
+
+def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                      target_dir: str | None = None) -> DataFrame:
+    """Evaluate every business rule, store the results and split each raw
+    table into valid and quarantined rows.
+
+    Written under ``target_dir`` (a new folder in the shared checkpoint folder
+    by default): ``violations``, ``quarantine_labels``, ``scorecard``, and the
+    rows as ``split_rows`` lays them out. The rule results are written once and
+    read back, so the split does not recompute the rules.
+    Returns rows checked, quarantined and valid per table.
+    """
+    target = target_dir or run_dir(spark, "quality_rules_run")
+    raw = _raw(spark, data_dir)
+    rules.all_rule_results(raw, as_of).write.mode("overwrite").parquet(
+        os.path.join(target, "violations"))
+    violations = spark.read.parquet(os.path.join(target, "violations"))
+    labels = run_together({
+        "labels": lambda: _store_labels(spark, violations, target),
+        "scorecard": lambda: rules.quality_scorecard(
+            violations, rules.scorecard_grid(spark)).write.mode("overwrite").parquet(
+            os.path.join(target, "scorecard")),
+    })["labels"]
+    summary = [(name, rows, held, rows - held)
+               for name, (rows, held) in split_rows(raw, labels, target).items()]
     return spark.createDataFrame(
         summary, "table_name string, rows_checked bigint, quarantined_rows bigint, "
                  "valid_rows bigint")

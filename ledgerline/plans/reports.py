@@ -24,8 +24,8 @@ def monthly_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def account_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.account_monthly_flows(
-        BankWarehouse(spark, data_dir).fct_account_transaction)
+    wh = BankWarehouse(spark, data_dir)
+    return reports.account_monthly_flows(wh.transaction_measures, wh.known_accounts)
 
 
 def branch_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,8 @@ def overdraft_exception_report(spark: SparkSession, data_dir: str,
 
 
 def top_merchants_by_spend(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    return reports.top_merchants_by_spend(
-        BankWarehouse(spark, data_dir).fct_account_transaction, top_n)
+    wh = BankWarehouse(spark, data_dir)
+    return reports.top_merchants_by_spend(wh.transaction_measures, wh.known_accounts, top_n)
 
 
 def payment_reconciliation_breaks(spark: SparkSession, data_dir: str,
@@ -81,7 +81,7 @@ def payment_reconciliation_breaks(spark: SparkSession, data_dir: str,
 def approx_active_accounts_by_branch_month(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = BankWarehouse(spark, data_dir)
     return reports.approx_active_accounts_by_branch_month(
-        wh.fct_account_transaction, wh.stg_customer_account_relationship)
+        wh.transaction_measures, wh.known_accounts, wh.stg_customer_account_relationship)
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def product_performance_summary(spark: SparkSession, data_dir: str,
 def customer_transaction_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly posted flows per customer over the accounts they hold."""
     wh = BankWarehouse(spark, data_dir)
-    return reports.customer_transaction_activity(wh.fct_account_transaction,
+    return reports.customer_transaction_activity(wh.transaction_measures, wh.known_accounts,
                                                  wh.stg_customer_account_relationship)
 
 

@@ -125,6 +125,15 @@ class BankWarehouse:
     def dim_loan(self) -> DataFrame:
         return loans.dim_loan(self.int_loan)
 
+    @cached_property
+    def transaction_measures(self) -> DataFrame:
+        """Every staged transaction with its measures, before any join."""
+        return transactions.transaction_measures(self.stg_account_transaction)
+
+    @cached_property
+    def known_accounts(self) -> DataFrame:
+        return transactions.known_accounts(self.stg_account, self.stg_product, self.stg_branch)
+
     @cached_property
     def fct_account_transaction(self) -> DataFrame:
         return transactions.fct_account_transaction(

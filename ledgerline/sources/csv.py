@@ -41,7 +41,7 @@ def csv_options(multi_line: bool = False, date_format: str | None = None,
     options = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "encoding": "UTF-8", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": CORRUPT, "multiLine": str(multi_line).lower(),
-               "enforceSchema": "true"}
+               "enforceSchema": "true", "columnPruning": "false"}
     if date_format:
         options["dateFormat"] = date_format
     if timestamp_format:

@@ -1,26 +1,27 @@
 """Loading landed extracts into typed raw tables.
 
-Each table's extracts are read as a file stream with the declared schema and
-a checkpoint, one extract per micro-batch. A batch is validated in full (all
-required columns present, strings within their declared lengths, ids within
-their digits) and appended only when no row breaks the declared schema; a
-rejected extract loads nothing and leaves its table as it was. The
-checkpoint records which extract files were processed, so re-running the
-load after a stop skips extracts already taken: a corrected extract must land
-under a new file name.
-
-Appends are idempotent: batch ``n`` is written to its own ``load_batch=n``
-folder of ``<raw_dir>/<table>.parquet`` with overwrite, so a batch retried
-after a failure replaces its own output instead of adding it twice. The
-models read ``<raw_dir>`` like any folder of raw tables.
+All files of a table that no earlier run has loaded are read together with the
+declared schema, whatever their number, parts and file times, and validated in
+one pass (all required columns present, strings within their declared lengths,
+ids within their digits). They are appended only when no row breaks the
+declared schema; otherwise the table stays as it was and its files stay pending
+for the next run. Only a missing extract counts as nothing to load; an
+unreadable file is an error.
+
+The files taken are recorded after the append. The append's folder,
+``load_batch=n`` of ``<raw_dir>/<table>.parquet``, follows from that record, so
+a load repeated after a failure replaces its own output instead of adding it
+twice. The models read ``<raw_dir>`` like any folder of raw tables.
 """
 
 from __future__ import annotations
 
 import os
-import threading
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ from ledgerline.sources import csv
 from ledgerline.sources.declared import TABLES, DeclaredTable
 from ledgerline.sources.tables import read_table, table_path
 
+TABLES_AT_ONCE = 4
+
 
 def extract_pattern(landing_dir: str, table: str, fmt: str = "parquet") -> str:
     """Files of one table's extracts: ``<table>.<fmt>`` itself, or files
@@ -45,51 +48,83 @@ def with_audit_defaults(df: DataFrame, decl: DeclaredTable, present: set[str]) -
     return df.withColumns(missing) if missing else df
 
 
-def _extract_stream(spark: SparkSession, pattern: str, decl: DeclaredTable, fmt: str,
-                    csv_opts: dict) -> tuple[DataFrame, set[str]]:
-    """The stream of a table's extracts and the columns the extracts carry."""
-    if fmt == "csv":
-        width = csv.header_width(spark, pattern)
-        stream = (spark.readStream.schema(csv.csv_read_schema(decl, width))
-                  .options(**csv.csv_options(**csv_opts)).option("maxFilesPerTrigger", 1)
-                  .csv(pattern))
-        return csv.typed_extract(stream, decl), set(decl.column_names[:width])
-    present = set(spark.read.parquet(pattern).columns)
-    stream = (spark.readStream.schema(decl.schema).option("maxFilesPerTrigger", 1)
-              .parquet(pattern).withColumn(csv.CORRUPT, F.lit(None).cast("string")))
-    return stream, present
+def read_if_present(reader, path: str) -> DataFrame | None:
+    """What ``reader`` loads from ``path``, or None where nothing has that path."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def landed_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file under ``pattern``; their contents are not read."""
+    found = read_if_present(spark.read.format("binaryFile").option("recursiveFileLookup", "true"),
+                            pattern)
+    return [] if found is None else sorted(r.path for r in found.select("path").collect())
+
+
+def _extract_of(path: str, table: str, fmt: str) -> str:
+    """The extract a file belongs to: itself, or the folder of parts it lies in."""
+    start = path.rindex(f"/{table}.{fmt}") + 1
+    return path[:start] + path[start:].split("/")[0]
+
+
+def _read_extracts(spark: SparkSession, files: list[str], decl: DeclaredTable, fmt: str,
+                   csv_opts: dict) -> DataFrame:
+    """All rows of ``files`` in declared columns, plus the corrupt-row mark.
+
+    Which audit columns are absent is decided for each extract by itself.
+    """
+    extracts = defaultdict(list)
+    for path in files:
+        extracts[_extract_of(path, decl.name, fmt)].append(path)
+    alike = defaultdict(list)
+    for parts in extracts.values():
+        if fmt == "csv":
+            present = decl.column_names[:csv.header_width(spark, parts[:1])]
+        else:
+            present = spark.read.parquet(parts[0]).columns
+        alike[tuple(present)] += parts
+    frames = []
+    for present, parts in alike.items():
+        if fmt == "csv":
+            rows = csv.typed_extract(
+                spark.read.schema(csv.csv_read_schema(decl, len(present)))
+                .options(**csv.csv_options(**csv_opts)).csv(parts), decl)
+        else:
+            rows = (spark.read.schema(decl.schema).parquet(*parts)
+                    .withColumn(csv.CORRUPT, F.lit(None).cast("string")))
+        frames.append(with_audit_defaults(rows, decl, set(present))
+                      .select(*decl.column_names, csv.CORRUPT))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str,
-               decl: DeclaredTable, results: list, lock: threading.Lock,
-               fmt: str = "parquet", csv_opts: dict | None = None):
-    """Start the load stream of one table; returns the running query or None
-    when the table has no extract."""
-    pattern = extract_pattern(landing_dir, decl.name, fmt)
-    try:
-        stream, present = _extract_stream(spark, pattern, decl, fmt, csv_opts or {})
-    except Exception:
-        return None
-    target = table_path(raw_dir, decl.name)
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # Validated first and written after: keep the batch for the second pass.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        broken = violating_rows(batch, decl) | F.col(csv.CORRUPT).isNotNull()
-        stats = batch.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(broken).alias("bad")).first()
-        rows, bad = stats["rows"], stats["bad"]
-        if rows and bad == 0:
-            (batch.drop(csv.CORRUPT).write.mode("overwrite")
-             .parquet(os.path.join(target, f"load_batch={batch_id}")))
-        batch.unpersist()
-        with lock:
-            results.append((decl.name, rows, bad, bad == 0, rows if bad == 0 else 0))
-
-    stream = with_audit_defaults(stream, decl, present).select(*decl.column_names, csv.CORRUPT)
-    return (stream.writeStream.foreachBatch(load_batch)
-            .option("checkpointLocation", os.path.join(checkpoint_dir, decl.name))
-            .trigger(availableNow=True).queryName(f"load_{decl.name}").start())
+               decl: DeclaredTable, fmt: str = "parquet",
+               csv_opts: dict | None = None) -> tuple[int, int]:
+    """Load one table's new files; returns the rows read and those in violation."""
+    record = os.path.join(checkpoint_dir, decl.name, "loaded_files")
+    taken = read_if_present(
+        spark.read.format("parquet").schema("path string, load_batch int"), record)
+    known = [] if taken is None else taken.collect()
+    files = sorted(set(landed_files(spark, extract_pattern(landing_dir, decl.name, fmt)))
+                   - {r.path for r in known})
+    if not files:
+        return 0, 0
+    rows = _read_extracts(spark, files, decl, fmt, csv_opts or {})
+    broken = violating_rows(rows, decl) | F.col(csv.CORRUPT).isNotNull()
+    read, bad = rows.agg(F.count(F.lit(1)), F.count_if(broken)).first()
+    if bad:
+        return read, bad
+    batch = f"load_batch={max((r.load_batch for r in known), default=-1) + 1}"
+    if read:
+        (rows.drop(csv.CORRUPT).write.mode("overwrite")
+         .parquet(os.path.join(table_path(raw_dir, decl.name), batch)))
+    (spark.createDataFrame([(path,) for path in files], "path string").coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(record, batch)))
+    return read, 0
 
 
 def load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str,
@@ -100,24 +135,17 @@ def load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str,
     ``fmt`` is ``parquet`` or ``csv`` (``csv_opts``: ``multi_line``,
     ``date_format``, ``timestamp_format``). A malformed CSV row (wrong field
     count, unparseable value) is a violation like a broken declared rule.
-    rows_read and violations describe the extracts taken in this run;
-    rows_loaded is what was appended (0 for a rejected table).
+    rows_read and violations describe the extracts that no earlier run has
+    loaded; rows_loaded is what was appended (0 for a rejected table).
     """
-    results: list = []
-    lock = threading.Lock()
-    queries = [q for q in (load_table(spark, landing_dir, raw_dir, checkpoint_dir,
-                                      TABLES[name], results, lock, fmt, csv_opts)
-                           for name in tables) if q]
-    for q in queries:
-        q.awaitTermination()
-    totals = {name: [0, 0, 0] for name in tables}
-    for name, rows, bad, _, loaded in results:
-        t = totals[name]
-        t[0] += rows
-        t[1] += bad
-        t[2] += loaded
+    def load(name: str) -> tuple[int, int]:
+        return load_table(spark, landing_dir, raw_dir, checkpoint_dir, TABLES[name], fmt, csv_opts)
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        counts = list(pool.map(load, tables))
     return spark.createDataFrame(
-        [(name, r, v, v == 0, loaded) for name, (r, v, loaded) in totals.items()],
+        [(name, read, bad, bad == 0, 0 if bad else read)
+         for name, (read, bad) in zip(tables, counts)],
         "table_name string, rows_read bigint, violations bigint, loaded boolean, "
         "rows_loaded bigint")
 

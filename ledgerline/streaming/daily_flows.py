@@ -1,21 +1,14 @@
 """Streaming daily credit and debit totals per account.
 
 Repeated deliveries of a transaction are identical copies, arrival time
-included, so they are removed by ``dropDuplicatesWithinWatermark`` on
-transaction_id with a watermark on the arrival time: a copy is either still
-in the deduplication state or older than the watermark, and dropped in both
-cases. The delay only has to cover how far arrival order may run backwards
-between micro-batches (three days in the feeds seen so far); it bounds the
-state. Each micro-batch takes every extract landed by then, so files landed
-together never race each other.
-
-Totals accept transactions however late they are for their business date:
-each micro-batch writes its partial sums per (account, day) to its own
-folder of a partials table (idempotent on retry), and the published totals
-sum the partials. No aggregation state is kept, and a busy account adds one
-partial row per day and batch, not one per transaction. ``compact_daily_flows``
-folds the partials into a snapshot of totals, after which reads combine the
-snapshot with newer batches only.
+included, so all copies have the same arrival day. Each micro-batch stores its
+rows and then recomputes the totals of the arrival days it touched from all
+rows stored for those days, each transaction once. A transaction therefore
+counts however late it arrives, and a copy never does, in whichever batch it
+lands. No state is kept between batches but these two stored tables.
+
+Published totals add up the newest totals of every arrival day. A retried
+batch replaces its own folders, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -29,112 +22,76 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import staging
 from ledgerline.streaming.facts import read_feed
 
-DEFAULT_DEDUP_DELAY = "7 days"
+# Stands for a missing arrival time, which is an arrival day of its own.
+UNKNOWN_DAY = "9999-12-31"
 
-# Deduplication state (ids seen within the watermark delay) can outgrow
-# executor memory on a large feed; RocksDB keeps it on local disk, with
-# checkpointed copies in the shared checkpoint folder.
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROW_COLUMNS = ("arrival_day", "transaction_id", "account_id", "transaction_date",
+               "debit_credit_indicator", "amount", "signed_amount")
+SUMS = ("credit_amount", "debit_amount", "net_amount", "transaction_count")
 
 
-def _partial_totals(rows: DataFrame) -> DataFrame:
+def daily_totals(rows: DataFrame) -> DataFrame:
+    """Totals per arrival day, account and business day; copies count once."""
     ind = F.col("debit_credit_indicator")
     zero = F.lit(0).cast("decimal(18,2)")
-    return rows.groupBy("account_id", "transaction_date").agg(
+    return rows.select(*ROW_COLUMNS).distinct().groupBy(
+        "arrival_day", "account_id", "transaction_date").agg(
         F.sum(F.when(ind == "CREDIT", F.col("amount")).otherwise(zero)).alias("credit_amount"),
         F.sum(F.when(ind == "DEBIT", F.col("amount")).otherwise(zero)).alias("debit_amount"),
         F.sum("signed_amount").alias("net_amount"),
         F.count(F.lit(1)).alias("transaction_count"))
 
 
-def start_daily_account_flows(spark: SparkSession, landing_dir: str, partials_dir: str,
-                              checkpoint_dir: str, dedup_delay: str = DEFAULT_DEDUP_DELAY,
+def start_daily_account_flows(spark: SparkSession, landing_dir: str, target_dir: str,
                               trigger: str | None = None,
-                              state_store: str | None = ROCKSDB_PROVIDER) -> StreamingQuery:
-    """Start the daily flows stream. ``state_store`` names the state store
-    provider for a new query (a restarted one keeps the provider recorded in
-    its checkpoint); None leaves the session's setting."""
-    if state_store:
-        spark.conf.set(STATE_STORE_CONF, state_store)
-    # Every landed file is taken in the next micro-batch: files landed together
-    # are then deduplicated together, whatever their modification order.
-    feed = staging.stg_account_transaction(
-        read_feed(spark, landing_dir, "account_transaction", max_files_per_trigger=None))
-    # Watermarks need a zoned timestamp; arrival times are read as UTC.
-    unique = (feed.withColumn("_arrival", F.to_utc_timestamp(F.col("created_ts"), "UTC"))
-              .withWatermark("_arrival", dedup_delay)
-              .dropDuplicatesWithinWatermark(["transaction_id"]))
-
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        (_partial_totals(batch).write.mode("overwrite")
-         .parquet(os.path.join(partials_dir, f"batch_id={batch_id}")))
-
-    writer = (unique.writeStream.foreachBatch(write_partials)
-              .option("checkpointLocation", checkpoint_dir).queryName("daily_account_flows"))
+                              files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that keeps ``rows`` and ``totals`` under ``target_dir``.
+    Without ``trigger`` it processes what has landed and stops."""
+    rows_dir, totals_dir = (os.path.join(target_dir, name) for name in ("rows", "totals"))
+    feed = (staging.stg_account_transaction(
+                read_feed(spark, landing_dir, "account_transaction", files_per_trigger))
+            .withColumn("arrival_day", F.coalesce(F.to_date("created_ts"),
+                                                  F.lit(UNKNOWN_DAY).cast("date")))
+            .select(*ROW_COLUMNS))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        folder = f"batch_id={batch_id}"
+        # Sorted by arrival day, so that a later batch reads only files of its days.
+        (batch.repartitionByRange("arrival_day", "transaction_id")
+         .sortWithinPartitions("arrival_day")
+         .write.mode("overwrite").parquet(os.path.join(rows_dir, folder)))
+        touched = session.read.parquet(os.path.join(rows_dir, folder)).select("arrival_day")
+        first, last = touched.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+        if first is None:
+            return
+        stored = (session.read.parquet(rows_dir)
+                  .where((F.col("batch_id") <= batch_id)
+                         & F.col("arrival_day").between(F.lit(first), F.lit(last)))
+                  .join(F.broadcast(touched.distinct()), "arrival_day", "left_semi"))
+        daily_totals(stored).write.mode("overwrite").parquet(os.path.join(totals_dir, folder))
+
+    writer = (feed.writeStream.foreachBatch(add_batch).queryName("daily_account_flows")
+              .option("checkpointLocation", os.path.join(target_dir, "_checkpoints")))
     writer = (writer.trigger(availableNow=True) if trigger is None
               else writer.trigger(processingTime=trigger))
     return writer.start()
 
 
-def _sum_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("account_id", "transaction_date").agg(
-        F.sum("credit_amount").cast("decimal(28,2)").alias("credit_amount"),
-        F.sum("debit_amount").cast("decimal(28,2)").alias("debit_amount"),
-        F.sum("net_amount").cast("decimal(28,2)").alias("net_amount"),
-        F.sum("transaction_count").cast("bigint").alias("transaction_count"))
-
-
-_TOTAL_COLUMNS = ["account_id", "transaction_date", "credit_amount", "debit_amount",
-                  "net_amount", "transaction_count"]
-
-
-def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None):
-    """(snapshot rows, last batch it covers), or (None, -1) without one."""
-    if not snapshot_dir:
-        return None, -1
-    try:
-        snapshots = spark.read.parquet(snapshot_dir)
-    except Exception:
-        return None, -1
-    through = snapshots.agg(F.max("through_batch")).first()[0]
-    if through is None:
-        return None, -1
-    return snapshots.filter(F.col("through_batch") == through).select(*_TOTAL_COLUMNS), through
-
-
-def daily_account_flows(spark: SparkSession, partials_dir: str,
-                        snapshot_dir: str | None = None) -> DataFrame:
-    """Current totals per account and day: the latest compacted snapshot
-    (if any) plus the partials of later batches. Partitions of batches the
-    snapshot covers are pruned from the scan."""
-    snapshot, through = _latest_snapshot(spark, snapshot_dir)
-    partials = spark.read.parquet(partials_dir).filter(F.col("batch_id") > through)
-    rows = partials.select(*_TOTAL_COLUMNS)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    return _sum_partials(rows)
-
-
-def compact_daily_flows(spark: SparkSession, partials_dir: str, snapshot_dir: str) -> int:
-    """Fold every committed partial into a new snapshot of totals, stored as
-    ``through_batch=<last batch>`` under ``snapshot_dir``; returns that batch.
-    Later reads scan this snapshot and newer partials only. Nothing is
-    deleted; older snapshots and partials stay for audit."""
-    last = spark.read.parquet(partials_dir).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return -1
-    (daily_account_flows(spark, partials_dir, snapshot_dir)
-     .write.mode("overwrite").parquet(os.path.join(snapshot_dir, f"through_batch={last}")))
-    return last
-
-
-def stream_daily_account_flows(spark: SparkSession, landing_dir: str, target_dir: str,
-                               dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def daily_account_flows(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Current totals per account and day."""
+    totals = spark.read.parquet(os.path.join(target_dir, "totals"))
+    newest = totals.groupBy("arrival_day").agg(F.max("batch_id").alias("batch_id"))
+    current = totals.join(newest, ["arrival_day", "batch_id"], "left_semi")
+    return current.groupBy("account_id", "transaction_date").agg(
+        *[F.sum(c).cast("bigint" if c == "transaction_count" else "decimal(28,2)").alias(c)
+          for c in SUMS])
+
+
+def stream_daily_account_flows(spark: SparkSession, landing_dir: str,
+                               target_dir: str) -> DataFrame:
     """Process every landed transaction extract (resuming from the checkpoint
     under ``target_dir``) and return the daily totals."""
-    partials = os.path.join(target_dir, "daily_flow_partials")
-    start_daily_account_flows(spark, landing_dir, partials,
-                              os.path.join(target_dir, "_checkpoints", "daily_flows"),
-                              dedup_delay).awaitTermination()
-    return daily_account_flows(spark, partials, os.path.join(target_dir, "daily_flow_totals"))
+    base = os.path.join(target_dir, "daily_flows")
+    start_daily_account_flows(spark, landing_dir, base).awaitTermination()
+    return daily_account_flows(spark, base)

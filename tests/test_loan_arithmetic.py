@@ -200,3 +200,18 @@ def test_allocation_carries_balances_across_small_batches(spark):
         spark.conf.set(key, before)
     assert got.keys() == want.keys()
     assert all(got[k] == (want[k][0], *want[k][1:]) for k in want)
+
+
+def test_level_payment_keeps_its_digits(spark):
+    from decimal import Decimal, getcontext
+
+    from ledgerline.operators.amortization import level_payment_unrounded
+    getcontext().prec = 50
+    cases = [(250000.0, 0.065, 360), (1000.0, 0.000001, 12), (5e8, 0.31, 480)]
+    frame = spark.createDataFrame(cases, "p double, rate double, n int")
+    got = [r[0] for r in frame.select(level_payment_unrounded(
+        frame.p, frame.rate, frame.n.cast("double"))).collect()]
+    for (p, rate, n), value in zip(cases, got):
+        r = Decimal(rate) / 12
+        exact = Decimal(p) * r / (1 - (1 + r) ** -n)
+        assert abs(Decimal(value) / exact - 1) < Decimal("1e-15")

@@ -39,3 +39,20 @@ def test_facts_join_small_tables_without_shuffling_the_feed(spark, name):
     plan = plan_text(getattr(warehouse, name)(spark, data_dir))
     assert "SortMergeJoin" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["account_monthly_flows", "top_merchants_by_spend",
+                                  "approx_active_accounts_by_branch_month",
+                                  "customer_transaction_activity"])
+def test_busy_accounts_are_summed_before_any_join(spark, name):
+    """Without broadcasts, transactions must pass an aggregate before a join."""
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")
+    try:
+        plan = plan_text(getattr(reports, name)(spark, os.path.join(data_root(), "sf0.01")))
+    finally:
+        spark.conf.set(conf, before)
+    for scan in [i for i in range(len(plan)) if plan.startswith("account_transaction.parquet", i)]:
+        join = plan.rfind("SortMergeJoin", 0, scan)
+        assert join >= 0 and "HashAggregate" in plan[join:scan]
