@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import stored
 
 MAX_REPEATS = 3
-DOCUMENTS_PER_STRETCH = 50_000
+DOCUMENTS_PER_STRETCH = 4_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

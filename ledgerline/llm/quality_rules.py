@@ -132,6 +132,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 4000) -> Qu
     lengths = np.array([len(x) for x in index])
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     flat, values = np.concatenate(index), np.concatenate(share)
+    del sample, index, share
     fitted = np.arange(len(good)) % 4 != 3
     balance = np.where(good == 1, 0.5 / max(good[fitted].mean(), 1e-9),
                        0.5 / max(1 - good[fitted].mean(), 1e-9)) * fitted / fitted.sum()
