@@ -1,11 +1,16 @@
-"""Loan arithmetic jobs over the raw loan and payment tables."""
+"""Loan jobs over the raw loan and payment tables and the monthly loan snapshots."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
-from ledgerline.operators import amortization
+from ledgerline.operators import amortization, loan_risk, loan_snapshots
+from ledgerline.session import run_dir, stored
 from ledgerline.sources.tables import RawTables
 
 
@@ -28,3 +33,34 @@ def loan_runoff(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
 
 def loan_amortization_to_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return amortization.loan_amortization_to_maturity(RawTables(spark, data_dir).loan)
+
+
+def loan_delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and principal moving between delinquency buckets, month by month."""
+    return loan_snapshots.delinquency_transitions(RawTables(spark, data_dir)["loan_snapshot"])
+
+
+def loan_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Each loan's dated versions, stored in ``target_dir`` and extended there
+    by the snapshots that earlier runs have not seen."""
+    return loan_snapshots.extend_loan_history(RawTables(spark, data_dir)["loan_snapshot"],
+                                              target_dir or run_dir(spark, "loan_history"))
+
+
+def loan_delinquency_risk(spark: SparkSession, data_dir: str, score_month: str = "2026-03",
+                          target_dir: str | None = None) -> DataFrame:
+    """Each loan's risk of being 30 or more days past due three months after
+    ``score_month``, learned from the snapshots up to that month.
+
+    The model is stored as ``model`` in ``target_dir`` (``PipelineModel.load``
+    reads it) to score later months with ``loan_risk.score_risk``. A model that
+    is already there is an error, not replaced.
+    """
+    raw = RawTables(spark, data_dir)
+    month = F.lit(dt.date.fromisoformat(f"{score_month}-01"))
+    past = raw["loan_snapshot"].where(F.col("snapshot_date") < F.add_months(month, 1))
+    inputs = stored(loan_risk.risk_inputs(past, raw.loan), "loan_risk_inputs")
+    model = loan_risk.fit_risk(inputs)
+    model.write().save(
+        os.path.join(target_dir or run_dir(spark, "loan_delinquency_risk"), "model"))
+    return loan_risk.score_risk(model, inputs.where(F.col("snapshot_month") == month))

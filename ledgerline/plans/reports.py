@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
-from ledgerline.operators import amortization, reports
+from ledgerline.operators import amortization, balances, ownership, reports
 from ledgerline.operators.dedupe import collapse_copies
 from ledgerline.plans.warehouse import BankWarehouse
+from ledgerline.sources.tables import RawTables
 
 
 def delinquency_exposure_by_product_type(spark: SparkSession, data_dir: str,
@@ -150,3 +151,30 @@ def loan_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = BankWarehouse(spark, data_dir)
     allocated = amortization.allocate_payments(wh.raw.loan, wh.raw.payment)
     return reports.loan_payment_history(allocated, wh.stg_loan_payment)
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening balance, credits, debits and closing balance per statement period."""
+    raw = RawTables(spark, data_dir)
+    return balances.account_statements(raw.transaction, raw.account)
+
+
+def average_deposit_balances(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Average daily and closing deposit balances per month, product and branch."""
+    raw = RawTables(spark, data_dir)
+    return balances.average_deposit_balances(raw["account_balance_snapshot"], raw.account,
+                                             raw.product, raw.branch, as_of)
+
+
+def large_cash_transactions(spark: SparkSession, data_dir: str, threshold=10000) -> DataFrame:
+    """Customers whose cash in or out of a day exceeds ``threshold``."""
+    raw = RawTables(spark, data_dir)
+    return ownership.large_cash_transactions(raw.transaction, raw.relationship, threshold)
+
+
+def connected_customer_exposure(spark: SparkSession, data_dir: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Deposits and loans of each group of customers who share accounts."""
+    raw = RawTables(spark, data_dir)
+    return ownership.connected_customer_exposure(raw.customer, raw.relationship, raw.account,
+                                                 raw.loan, as_of)

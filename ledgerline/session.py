@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     path = os.path.join(shared_dir(spark), "ledgerline", job,
                         uuid.uuid4().hex)
     return path
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as a new Parquet table in the shared folder and read it back.
+
+    Later steps then start from files that outlive lost executors, instead of
+    repeating the work that led to them.
+    """
+    path = run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -204,6 +204,32 @@ LOAN_PAYMENT = DeclaredTable(
     audit_columns=("created_ts", "updated_ts"),
 )
 
+ACCOUNT_BALANCE_SNAPSHOT = DeclaredTable(
+    name="account_balance_snapshot",
+    columns=(
+        ("balance_snapshot_id", LONG), ("account_id", LONG),
+        ("snapshot_date", DATE), ("current_balance", MONEY), ("created_ts", TS),
+    ),
+    required=("balance_snapshot_id", "account_id", "snapshot_date", "created_ts"),
+    max_lengths={},
+    id_digits=18,
+    audit_columns=("created_ts",),
+)
+
+LOAN_SNAPSHOT = DeclaredTable(
+    name="loan_snapshot",
+    columns=(
+        ("loan_snapshot_id", LONG), ("loan_id", LONG), ("snapshot_date", DATE),
+        ("loan_status", STR), ("current_principal_balance", MONEY),
+        ("days_past_due", INT), ("created_ts", TS),
+    ),
+    required=("loan_snapshot_id", "loan_id", "snapshot_date", "loan_status",
+              "current_principal_balance", "created_ts"),
+    max_lengths={"loan_status": 20},
+    id_digits=18,
+    audit_columns=("created_ts",),
+)
+
 # The eight tables in load order: parents before children.
 TABLES: dict[str, DeclaredTable] = {
     t.name: t
@@ -211,6 +237,11 @@ TABLES: dict[str, DeclaredTable] = {
               ACCOUNT_TRANSACTION, LOAN, LOAN_PAYMENT)
 }
 
+# Periodic snapshots kept beside the raw tables; the loader does not take them.
+SNAPSHOTS: dict[str, DeclaredTable] = {
+    t.name: t for t in (ACCOUNT_BALANCE_SNAPSHOT, LOAN_SNAPSHOT)
+}
+
 # Foreign keys: (child table, child column, parent table). Each points at the
 # parent's first column.
 FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (

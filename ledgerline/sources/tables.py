@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.declared import TABLES
+from ledgerline.sources.declared import SNAPSHOTS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,16 +19,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the eight raw tables stored as Parquet under ``data_dir``:
+    """Scan one of the raw or snapshot tables stored as Parquet under ``data_dir``:
     a file ``<name>.parquet`` or a folder of that name (a load folder adds a
     ``load_batch`` partition column, which is not part of the table)."""
-    decl = TABLES[name]
+    decl = (TABLES | SNAPSHOTS)[name]
     return (spark.read.schema(decl.schema).parquet(table_path(data_dir, name))
             .select(*decl.column_names))
 
 
 class RawTables:
-    """Lazy handles on the eight raw tables of one data folder.
+    """Lazy handles on the raw and snapshot tables of one data folder.
 
     Attribute access returns a DataFrame; nothing is read until an action runs.
     """

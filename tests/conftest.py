@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("branch", "product", "bank_customer", "account", "customer_account_relationship",
-          "account_transaction", "loan", "loan_payment")
+          "account_transaction", "loan", "loan_payment", "account_balance_snapshot",
+          "loan_snapshot")
 
 
 def data_root() -> str:
