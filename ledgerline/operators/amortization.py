@@ -155,11 +155,11 @@ def allocate_payments(loan: DataFrame, payment: DataFrame) -> DataFrame:
     payments are gathered into one value, so a loan with very many payments
     costs time in one task, not memory. A NULL rate or fee counts as 0.
     """
-    rows = (payment.distinct()
-            .select("loan_payment_id", "loan_id", "scheduled_payment_date",
+    rows = (payment.select("loan_payment_id", "loan_id", "scheduled_payment_date",
                     (clean_code(F.col("payment_status")) == "MISSED").alias("missed"),
                     (nz(F.col("total_payment_amount")) * 100).cast("bigint").alias("paid_cents"),
-                    (nz(F.col("fee_amount")) * 100).cast("bigint").alias("fee_cents")))
+                    (nz(F.col("fee_amount")) * 100).cast("bigint").alias("fee_cents"))
+            .distinct())
     loans = loan.select("loan_id",
                         (F.col("original_principal") * 100).cast("bigint").alias("principal_cents"),
                         (nz(F.col("interest_rate")) * 1_000_000).cast("bigint").alias("rate_e6"))
@@ -181,15 +181,9 @@ def allocate_payments(loan: DataFrame, payment: DataFrame) -> DataFrame:
         money("closing_cents").alias("closing_balance"))
 
 
-AMORTIZATION_SCHEMA = T.StructType([
-    T.StructField("loan_id", T.LongType()),
-    T.StructField("instalment_number", T.IntegerType()),
-    T.StructField("due_date", T.DateType()),
-    T.StructField("payment_amount", T.DecimalType(18, 2)),
-    T.StructField("interest_amount", T.DecimalType(18, 2)),
-    T.StructField("principal_amount", T.DecimalType(18, 2)),
-    T.StructField("closing_balance", T.DecimalType(18, 2)),
-])
+AMORTIZATION_SCHEMA = (
+    "loan_id long, instalment_number int, origination_day long, interest_cents long, "
+    "principal_cents long, closing_cents long")
 
 
 def _half_up_div(num: np.ndarray, den: int) -> np.ndarray:
@@ -198,50 +192,23 @@ def _half_up_div(num: np.ndarray, den: int) -> np.ndarray:
 
 
 def _amortize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Amortize every loan of a batch at once, one instalment step per loop
-    pass, in integer cents (rate in millionths) so rounding is exact."""
+    """Amortize every loan of a batch at once, in integer cents (rate in
+    millionths) so rounding is exact. Each pass steps the loans still open by one
+    instalment and hands it on, so a batch never holds more than one row a loan."""
     for b in batches:
-        if b.empty:
-            continue
-        n_loans = len(b)
-        balance = b["principal_cents"].to_numpy(np.int64).copy()
-        rate = b["rate_e6"].to_numpy(np.int64)
-        level = b["level_cents"].to_numpy(np.int64)
-        term = b["term_months"].to_numpy(np.int64)
-        alive = np.ones(n_loans, dtype=bool)
-        out = []
-        for k in range(1, int(term.max()) + 1):
-            active = alive & (k <= term)
-            if not active.any():
-                break
-            idx = np.nonzero(active)[0]
-            bal = balance[idx]
-            interest = _half_up_div(bal * rate[idx], 12_000_000)
-            principal = np.minimum(level[idx] - interest, bal)
-            last = k == term[idx]
-            principal = np.where(last, bal, principal)
-            closing = bal - principal
-            balance[idx] = closing
-            alive[idx] = closing > 0
-            out.append(pd.DataFrame({
-                "row": idx, "instalment_number": np.full(len(idx), k, dtype=np.int32),
-                "interest": interest, "principal": principal, "closing": closing}))
-        if not out:
-            continue
-        res = pd.concat(out, ignore_index=True)
-        rows = res["row"].to_numpy()
-        offsets = np.round(res["instalment_number"].to_numpy() * DAYS_PER_MONTH)
-        due = pd.to_datetime(b["origination_date"].to_numpy()[rows]) + pd.to_timedelta(
-            offsets, unit="D")
-        yield pd.DataFrame({
-            "loan_id": b["loan_id"].to_numpy()[rows],
-            "instalment_number": res["instalment_number"],
-            "due_date": due.date,
-            "payment_amount": (res["interest"] + res["principal"]) / 100.0,
-            "interest_amount": res["interest"] / 100.0,
-            "principal_amount": res["principal"] / 100.0,
-            "closing_balance": res["closing"] / 100.0,
-        })
+        loans, k = b.assign(balance=b["principal_cents"]), 0
+        while not loans.empty:
+            k += 1
+            balance = loans["balance"].to_numpy(np.int64)
+            interest = _half_up_div(balance * loans["rate_e6"].to_numpy(np.int64), 12_000_000)
+            principal = np.where(loans["term_months"] == k, balance,
+                                 np.minimum(loans["level_cents"] - interest, balance))
+            closing = balance - principal
+            yield pd.DataFrame({
+                "loan_id": loans["loan_id"], "instalment_number": np.int32(k),
+                "origination_day": loans["origination_day"], "interest_cents": interest,
+                "principal_cents": principal, "closing_cents": closing})
+            loans = loans.assign(balance=closing)[(closing > 0) & (loans["term_months"] > k)]
 
 
 def loan_amortization_to_maturity(loan: DataFrame) -> DataFrame:
@@ -254,16 +221,22 @@ def loan_amortization_to_maturity(loan: DataFrame) -> DataFrame:
     """
     eligible = (loan.filter((F.col("term_months") > 0) & (F.col("original_principal") > 0)
                             & F.col("interest_rate").isNotNull())
-                .select("loan_id", "origination_date", "term_months",
+                .select("loan_id", F.unix_date("origination_date").cast("bigint").alias("origination_day"),
+                        "term_months",
                         (F.col("original_principal") * 100).cast("bigint").alias("principal_cents"),
                         (F.col("interest_rate") * 1_000_000).cast("bigint").alias("rate_e6"),
                         (level_payment(F.col("original_principal"), F.col("interest_rate"),
                                        F.col("term_months")) * 100).cast("bigint")
                         .alias("level_cents")))
-    money = [("payment_amount", "float"), ("interest_amount", "float"),
-             ("principal_amount", "float"), ("closing_balance", "float")]
-    staged_schema = T.StructType(
-        AMORTIZATION_SCHEMA.fields[:3] + [T.StructField(c, T.DoubleType()) for c, _ in money])
-    return (eligible.mapInPandas(_amortize_batches, staged_schema)
-            .select("loan_id", "instalment_number", "due_date",
-                    *[F.round(F.col(c), 2).cast("decimal(18,2)").alias(c) for c, _ in money]))
+
+    def money(cents: F.Column) -> F.Column:
+        return (cents / 100).cast("decimal(18,2)")
+
+    return eligible.mapInPandas(_amortize_batches, AMORTIZATION_SCHEMA).select(
+        "loan_id", "instalment_number",
+        F.date_add(F.date_from_unix_date(F.col("origination_day").cast("int")),
+                   due_offset_days(F.col("instalment_number"))).alias("due_date"),
+        money(F.col("interest_cents") + F.col("principal_cents")).alias("payment_amount"),
+        money(F.col("interest_cents")).alias("interest_amount"),
+        money(F.col("principal_cents")).alias("principal_amount"),
+        money(F.col("closing_cents")).alias("closing_balance"))

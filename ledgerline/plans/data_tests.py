@@ -10,18 +10,22 @@ Four kinds of test, all ignoring NULLs except not_null itself:
 
 Tests of one kind on one model share one pass; all relationship tests share
 one anti join. All tests form one
-union, so a run is one Spark job and reports every test, passing or not.
+union, so a run reports every test, passing or not.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators.checks import union_all
+from ledgerline.plans.concurrent import run_together
 from ledgerline.plans.marts import read_mart
 from ledgerline.plans.warehouse import BankWarehouse
+from ledgerline.session import stored
 
 BOOL = (True, False)
 
@@ -237,18 +241,18 @@ def data_test_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     raw tables in ``data_dir``.
 
     With ``marts_dir`` (the folder ``build_marts`` stored into), the marts are
-    read from storage, so each test scans only the columns it needs instead of
-    rebuilding the marts; staged models are always lazy views over the raw
-    tables.
+    read from there. Otherwise the tested columns of each mart are computed and
+    stored once, so that the tests don't repeat its joins. Staged models are
+    lazy views over the raw tables.
     """
     wh = BankWarehouse(spark, data_dir, as_of)
-    names = {m for m, _, _, _ in DECLARED_TESTS} | {
-        a[0] for _, _, t, a in DECLARED_TESTS if t == "relationships"}
-    models = {}
-    for n in names:
-        lazy = getattr(wh, n)
-        if marts_dir and n in BankWarehouse.MARTS:
-            models[n] = read_mart(spark, marts_dir, n, lazy.columns)
-        else:
-            models[n] = lazy
+    tested = {(m, c) for m, c, _, _ in DECLARED_TESTS} | {
+        a for _, _, t, a in DECLARED_TESTS if t == "relationships"}
+    columns = {m: sorted(c for n, c in tested if n == m) for m, _ in tested}
+    models = {m: getattr(wh, m).select(columns[m]) for m in columns}
+    marts = [m for m in columns if m in BankWarehouse.MARTS]
+    if marts_dir:
+        models |= {m: read_mart(spark, marts_dir, m, columns[m]) for m in marts}
+    else:
+        models |= run_together({m: partial(stored, models[m], m) for m in marts})
     return run_data_tests(models)
