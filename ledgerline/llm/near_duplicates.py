@@ -2,12 +2,14 @@
 
 A document is its set of word 5-grams. Documents with equal sets are one from
 the start. The others' signatures are sorted in several orders, each starting at
-another place of the signature. Documents next to each other in an order share
-a prefix; the longer it is, the more alike they are. Every document is compared
-with its neighbours by longest common prefix: with all of them where few share
-the shortest prefix that counts, and in crowded regions with the nearest and
-with the first document of each deeper prefix. Links are confirmed on the full
-sets, and linked documents form components.
+another place of the signature. Documents that share the shortest prefix that
+counts, in any order, form a region. Links are confirmed on the full sets, and
+linked documents form components.
+
+In small regions all documents are compared with each other. Crowded ones take
+two steps. First each document meets the nearest ones and the first document of
+each deeper prefix, which joins most groups of like documents. Regions that then
+still hold several components are compared whole, block by block.
 """
 
 from __future__ import annotations
@@ -31,12 +33,15 @@ LINK_PERCENT = 85
 HASHES = 64
 ORDERS = 16
 LEAST_PREFIX, MOST_PREFIX = 4, 8
-CROWD = 16  # documents of a region that are all compared with each other
+CROWD = 16  # documents of a region that are all compared at once
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 1 << 19  # of a crowded region, in one block
+COLUMNS = 2048  # shingles that are counted at once between two blocks
 CHUNK = 1 << 14
 
 _rng = np.random.default_rng(5)
 FACTORS = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 SHIFTS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+PREFIXES = (np.arange(ORDERS)[:, None] * (HASHES // ORDERS) + np.arange(LEAST_PREFIX)) % HASHES
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -191,6 +196,92 @@ def _sets_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInPandas(sets, "doc_id long, shingles binary"))
 
 
+def _regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document once per order, with a hash of the order and its shortest prefix."""
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch["signature"]), dtype=">u4").reshape(-1, HASHES)
+        keys = np.tile(np.arange(ORDERS, dtype=np.uint64), (len(values), 1))
+        for places in PREFIXES.T:
+            keys = (keys ^ values[:, places]) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(32)
+        rows = batch[["doc_id", "root", "n_shingles"]]
+        yield rows.loc[rows.index.repeat(ORDERS)].assign(region=keys.ravel().view(np.int64))
+
+
+def _overlaps(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``first`` sets shares with each of the ``second``."""
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = count > 1
+    owner, shingle = owner[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    both = np.zeros((len(first), len(second)), dtype=np.float64)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(shingle, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        held[owner[a:b], shingle[a:b] - start] = 1
+        both += held[first] @ held[second].T
+    return both
+
+
+def _joining(percent: int):
+    def links(cell: pd.DataFrame) -> pd.DataFrame:
+        """Links between two blocks that suffice to join all components they connect."""
+        found = []
+        docs, block = cell["doc_id"].to_numpy(), cell["block"].to_numpy()
+        component = pd.factorize(cell["root"])[0]
+        if component.any():
+            sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"]]
+            sizes = np.array([len(s) for s in sets])
+            first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+            both = _overlaps(sets, first, second)
+            linked = 100 * both >= percent * (sizes[first][:, None] + sizes[second] - both)
+            for one, row in zip(first, linked):
+                near = second[row]
+                for other, at in zip(*np.unique(component[near], return_index=True)):
+                    if other != component[one]:
+                        found.append((docs[one], docs[near[at]]))
+                        component[component == other] = component[one]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return links
+
+
+def crowd_links(distinct: DataFrame, roots: DataFrame, sets: DataFrame,
+                percent: int) -> DataFrame | None:
+    """Links between components that meet in crowded regions; None if none meet.
+
+    A region is cut into blocks, and every pair of blocks is a group of its own.
+    """
+    rooted = (distinct.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("doc_id", F.coalesce("root", "doc_id").alias("root"), "n_shingles",
+                      "signature"))
+    members = rooted.mapInPandas(_regions, "doc_id long, root long, n_shingles long, region long")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS),
+                        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    crowds = stored(members.groupBy("region").agg(
+        F.count("*").alias("documents"), blocks.alias("blocks"),
+        F.min("root").alias("least"), F.max("root").alias("most"))
+        .where((F.col("documents") > CROWD) & (F.col("least") != F.col("most")))
+        .select("region", "blocks"), "crowds")
+    if crowds.isEmpty():
+        return None
+    wanted = distinct.sparkSession.sparkContext.broadcast(build_filter(crowds, "region"))
+
+    def crowded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _regions(batches):
+            yield rows[may_hold(wanted.value, rows["region"].to_numpy())]
+
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (rooted.mapInPandas(crowded, members.schema).join(crowds, "region")
+            .join(sets, "doc_id")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+            .withColumn("other", other)
+            .groupBy("region", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high"))
+            .applyInPandas(_joining(percent), "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each document.
 
@@ -199,7 +290,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     First each document is compared with the smallest of its candidates. Other
     pairs matter only if they would connect two components, and only those are
-    compared after that.
+    compared after that, crowded regions last.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketch = F.pandas_udf(_sketch, "n_shingles long, set_key binary, signature binary")
@@ -207,7 +298,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                       .select("doc_id", "s.*"), "sketches")
     filled = sketches.where("n_shingles > 0")
     distinct = stored(filled.groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "sets")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature")), "sets")
     pairs = stored(candidate_pairs(distinct), "pairs")
 
     sets = stored(_sets_of(texts, pairs), "shingles")
@@ -220,7 +312,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                   .where("a_root is null or b_root is null or a_root != b_root").select("a", "b"))
     more = stored(confirm_links(open_pairs, sets), "confirmed")
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
+        links = links.union(more)
+        roots = connected_components(links)
+    crowded = crowd_links(distinct, roots, sets, LINK_PERCENT)
+    if crowded is not None:
+        roots = connected_components(links.union(stored(crowded, "confirmed")))
 
     smallest = roots.groupBy("root").agg(F.min("node").alias("component_id"))
     joined = roots.join(smallest, "root").select(F.col("node").alias("first_id"), "component_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from ledgerline.llm.near_duplicates import near_duplicates
@@ -51,6 +52,18 @@ def test_components_match_all_pairs(spark):
             (len(sets[i]), find(i), find(i) == i)
 
 
+def test_copies_that_link_only_to_their_original(spark):
+    original = sentences(3, 200)
+    rng = random.Random(4)
+    copies = [_edited(original, *(rng.randrange(20, 50) + at for at in (0, 60, 120)))
+              for _ in range(600)]
+    # The edits differ between copies, so that no two of them are alike enough.
+    copies = [text.replace("edit", f"edit{i}x") for i, text in enumerate(copies)]
+    texts = [*copies[:300], original, *copies[300:]]
+    got = near_duplicates(documents(spark, texts)).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_repeated_windows_are_removed_everywhere(spark):
     passage = sentences(5, 60)
     texts = [*_corpus(), f"{sentences(6, 20)} {passage} {sentences(7, 50)}",
