@@ -17,6 +17,8 @@ from ledgerline.llm import byte_pairs, mixing, near_duplicates, quality_rules, s
 from ledgerline.llm.textual import table
 from ledgerline.session import stored
 
+NEAR_PERCENT = 80  # of their word 5-grams that near copies share
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -28,7 +30,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    kept = near_duplicates.near_duplicates(docs, NEAR_PERCENT).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

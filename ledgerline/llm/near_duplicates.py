@@ -161,20 +161,23 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return (found.union(borders).where("forest < 0 and a != b").select("a", "b").distinct())
 
 
-def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keep = []
-        for one, other in zip(batch["a_set"], batch["b_set"]):
-            one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * both >= LINK_PERCENT * (len(one) + len(other) - both))
-        yield batch.loc[keep, ["a", "b"]]
+def _linked(percent: int):
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = []
+            for one, other in zip(batch["a_set"], batch["b_set"]):
+                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+                both = len(np.intersect1d(one, other, assume_unique=True))
+                keep.append(100 * both >= percent * (len(one) + len(other) - both))
+            yield batch.loc[keep, ["a", "b"]]
+    return links
 
 
-def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets overlap enough."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_linked, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(
+        _linked(percent), "a long, b long")
 
 
 def _sets_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -282,9 +285,10 @@ def crowd_links(distinct: DataFrame, roots: DataFrame, sets: DataFrame,
             .applyInPandas(_joining(percent), "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each document.
 
+    Two documents are linked if they share ``percent`` of all 5-grams in either.
     ``component_id`` is the smallest doc_id that links lead to; that document is
     kept. NULL and empty texts, and texts of blanks, are linked with nothing.
 
@@ -304,17 +308,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     sets = stored(_sets_of(texts, pairs), "shingles")
     nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(confirm_links(nearest, sets), "confirmed")
+    links = stored(confirm_links(nearest, sets, percent), "confirmed")
     roots = connected_components(links)
     root = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
     open_pairs = (pairs.join(nearest, ["a", "b"], "left_anti")
                   .join(root("a"), "a", "left").join(root("b"), "b", "left")
                   .where("a_root is null or b_root is null or a_root != b_root").select("a", "b"))
-    more = stored(confirm_links(open_pairs, sets), "confirmed")
+    more = stored(confirm_links(open_pairs, sets, percent), "confirmed")
     if not more.isEmpty():
         links = links.union(more)
         roots = connected_components(links)
-    crowded = crowd_links(distinct, roots, sets, LINK_PERCENT)
+    crowded = crowd_links(distinct, roots, sets, percent)
     if crowded is not None:
         roots = connected_components(links.union(stored(crowded, "confirmed")))
 

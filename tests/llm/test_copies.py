@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import corpus_pipeline
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.repeated_passages import remove_repeated_passages
 from tests.llm.rows import ODD, documents, sentences
@@ -64,6 +65,13 @@ def test_copies_that_link_only_to_their_original(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_links_follow_the_percentage(spark):
+    text = sentences(3, 200)
+    docs = documents(spark, [text, _edited(text, 20, 60, 100, 140)])  # 81 % alike
+    assert near_duplicates(docs).where("kept").count() == 2
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 1
+
+
 def test_repeated_windows_are_removed_everywhere(spark):
     passage = sentences(5, 60)
     texts = [*_corpus(), f"{sentences(6, 20)} {passage} {sentences(7, 50)}",
