@@ -20,6 +20,11 @@ from ledgerline.session import stored
 NEAR_PERCENT = 80  # of their word 5-grams that near copies share
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Stored documents with a ``_row`` of their own, as ids may be NULL or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = quality_rules.fit_quality(docs, table(spark, data_dir, "labels"))
@@ -29,9 +34,21 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs, NEAR_PERCENT).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near copies, that with the smallest doc_id.
+
+    Texts without words are no copies of each other; of these, one row is kept for
+    each doc_id, and every row without one.
+    """
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(
+        rows.select(F.col("_row").alias("doc_id"), "text"), NEAR_PERCENT).select(
+        F.col("doc_id").alias("_row"), "n_shingles", "component_id")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (rows.select("_row", "doc_id").join(groups, "_row")
+            .groupBy(F.when(~by_id, F.col("component_id")), F.when(by_id, F.col("doc_id")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+                 .alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +59,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = (mixing.mix_sources(docs).where("copies > 0")
-              .select("doc_id", F.expr("sequence(1, copies)").alias("_copies")))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode("_copies")).select(docs.columns)
+    rows = _numbered(docs)
+    copies = (mixing.mix_sources(rows, row="_row").where("copies > 0")
+              .select("_row", F.expr("sequence(1, copies)").alias("_copies")))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode("_copies")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def cycled_weights(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) ->
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
-                budget_share: float = 1.0) -> DataFrame:
+                budget_share: float = 1.0, row: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     ``weights`` holds (source, weight); without it the sources get 1, 2, 3 in
@@ -62,14 +62,17 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
     the virtual finish time of the first copy. A copy is taken if its middle
     lies within the target, so a source misses it by half a document at most.
     NULL and empty texts have size 0 and are never taken; NULL is a source of
-    its own. A queue is cut into stretches of its shuffled order, whose sums are
+    its own. ``row`` names a column that tells rows apart whose doc_id is NULL or
+    repeated; it is returned too. A queue is cut into stretches of its shuffled order, whose sums are
     carried forward, so no task holds a whole source.
     """
     spark = documents.sparkSession
-    key = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))
+    own = [row] if row else []
+    key = F.xxhash64(F.coalesce(*[F.col(c).cast("string") for c in ["doc_id", *own]]),
+                     F.lit("mix"))
     sized = stored(documents.select(
         F.col("doc_id"), F.col("source").cast("string").alias("source"),
-        word_count().alias("size"), key.alias("ticket")), "mix-sizes")
+        word_count().alias("size"), key.alias("ticket"), *own), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                           F.count("*").alias("documents"))
     if weights is None:
@@ -89,7 +92,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
     carried = (queued.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
                .select(F.col("source").alias("_source"), F.col("stretch").alias("_stretch"),
                        F.coalesce(F.sum("words").over(sent), F.lit(0)).alias("carried")))
-    queue = (Window.partitionBy("source", "stretch").orderBy("ticket", "doc_id")
+    queue = (Window.partitionBy("source", "stretch").orderBy("ticket", "doc_id", *own)
              .rowsBetween(Window.unboundedPreceding, 0))
     position = F.sum("size").over(queue)
     placed = queued.withColumn("position", position).join(
@@ -101,4 +104,5 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
     copies = F.when(F.col("size") == 0, 0).otherwise(
         F.greatest(F.lit(0), F.least(F.lit(MAX_REPEATS), rounds))).cast("int")
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         copies.alias("copies"), F.try_divide(end, F.col("target")).alias("finish"))
+                         copies.alias("copies"), F.try_divide(end, F.col("target")).alias("finish"),
+                         *own)
