@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (byte_pairs, language, mixing, near_duplicates, neighbours, quality_rules,
-                            repeated_passages, secrets, site_quality, toxicity)
+                            repeated_passages, secrets, site_quality, token_counts, toxicity)
 from ledgerline.llm.textual import table
 
 
@@ -75,6 +75,13 @@ def encode_byte_pairs(spark: SparkSession, data_dir: str,
     return documents.select("doc_id", tokens.alias("t")).select("doc_id", "t.*")
 
 
+def count_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None,
+                 limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than ``limit`` tokens."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.measure_lengths(table(spark, data_dir, "documents"), path, limit)
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes from each document, next to its source's target."""
     mixed = mixing.mix_sources(table(spark, data_dir, "documents"))
