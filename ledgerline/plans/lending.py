@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,8 @@ def loan_delinquency_risk(spark: SparkSession, data_dir: str, score_month: str =
     month = F.lit(dt.date.fromisoformat(f"{score_month}-01"))
     past = raw["loan_snapshot"].where(F.col("snapshot_date") < F.add_months(month, 1))
     inputs = stored(loan_risk.risk_inputs(past, raw.loan), "loan_risk_inputs")
-    model = loan_risk.fit_risk(inputs)
-    model.write().save(
-        os.path.join(target_dir or run_dir(spark, "loan_delinquency_risk"), "model"))
+    path = os.path.join(target_dir or run_dir(spark, "loan_delinquency_risk"), "model")
+    loan_risk.fit_risk(inputs).write().save(path)
+    # A fitted model holds on to the session, which can't always be sent to tasks.
+    model = PipelineModel.load(path)
     return loan_risk.score_risk(model, inputs.where(F.col("snapshot_month") == month))

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ledgerline.operators.loan_snapshots import monthly_snapshots
@@ -32,6 +33,8 @@ def test_scores_match_outcomes(spark, tmp_path, month, ahead):
 
 def test_every_loan_of_the_month_is_scored(spark):
     folder = os.path.join(data_root(), "odd")
+    # Once a session has observed a query, it can't be sent to tasks any more.
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).count()
     scores = loan_delinquency_risk(spark, folder)
     loans = (read_table(spark, folder, "loan_snapshot")
              .where(F.date_format("snapshot_date", "yyyy-MM") == "2026-03")
