@@ -1,4 +1,4 @@
-"""Balances over time: account statements and average deposit balances."""
+"""Balances over time: statements, average balances, and changes the ledger doesn't explain."""
 
 from __future__ import annotations
 
@@ -90,3 +90,37 @@ def average_deposit_balances(snapshots: DataFrame, accounts: DataFrame, products
         F.count(F.lit(1)).alias("account_count"),
         F.round(average, 2).cast(MONEY).alias("average_balance"),
         nz(F.sum("closing")).cast(MONEY).alias("closing_balance"))
+
+
+def snapshot_balance_breaks(snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Balance changes between two snapshots that posted transactions don't add up to.
+
+    Transactions are summed to days, and a day's sum and snapshot become one row. A running
+    total in time order then gives what was posted between any snapshot and the one before,
+    however far apart, without a join over ranges of dates.
+    """
+    posted = (transactions.where(clean_code(F.col("transaction_status")) == "POSTED")
+              .select("transaction_id", "account_id", "transaction_date", "signed_amount")
+              .distinct()
+              .groupBy("account_id", F.col("transaction_date").alias("day"))
+              .agg(F.sum("signed_amount").cast(MONEY).alias("posted")))
+    latest = F.max(F.struct("created_ts", "balance_snapshot_id", "current_balance"))
+    balances = (snapshots.where(F.col("current_balance").isNotNull())
+                .groupBy("account_id", F.col("snapshot_date").alias("day"))
+                .agg(latest["current_balance"].cast(MONEY).alias("balance")))
+    none = F.lit(None).cast(MONEY)
+    days = (posted.withColumn("balance", none)
+            .unionByName(balances.withColumn("posted", none))
+            .groupBy("account_id", "day")
+            .agg(F.max("posted").alias("posted"), F.max("balance").alias("balance")))
+    in_time = Window.partitionBy("account_id").orderBy("day")
+    before = lambda name: F.lag(name).over(in_time)
+    change, posted_between = F.col("balance") - before("balance"), F.col("total") - before("total")
+    return (days.withColumn("total", nz(F.sum("posted").over(in_time)))
+            .where(F.col("balance").isNotNull())
+            .select("account_id", F.col("day").alias("snapshot_date"),
+                    before("day").alias("previous_snapshot_date"),
+                    change.cast(MONEY).alias("balance_change"),
+                    posted_between.cast(MONEY).alias("posted_amount"),
+                    (change - posted_between).cast(MONEY).alias("unexplained_amount"))
+            .where(F.col("unexplained_amount") != 0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF, as_date
@@ -15,9 +15,8 @@ CASH_CHANNELS = ("BRANCH", "ATM")
 MONEY = "decimal(28,2)"
 
 
-def large_cash_transactions(transactions: DataFrame, relationships: DataFrame,
-                            threshold=10000) -> DataFrame:
-    """Customers whose cash in or cash out of one day exceeds ``threshold``.
+def owned_cash_days(transactions: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Each customer's cash in and cash out per day.
 
     Cash counts in full for everyone who owned the account on that day.
     Transactions are summed per account and day before they meet the owners.
@@ -41,7 +40,31 @@ def large_cash_transactions(transactions: DataFrame, relationships: DataFrame,
     return (owned.groupBy("customer_id", "transaction_date", "direction")
             .agg(F.sum("cash").cast(MONEY).alias("cash_amount"),
                  F.sum("transactions").alias("transaction_count"),
-                 F.count(F.lit(1)).alias("account_count"))
+                 F.count(F.lit(1)).alias("account_count")))
+
+
+def large_cash_transactions(transactions: DataFrame, relationships: DataFrame,
+                            threshold=10000) -> DataFrame:
+    """Customers whose cash in or cash out of one day exceeds ``threshold``."""
+    return owned_cash_days(transactions, relationships).where(F.col("cash_amount") > threshold)
+
+
+def structured_cash_deposits(transactions: DataFrame, relationships: DataFrame,
+                             threshold=10000) -> DataFrame:
+    """Customers whose cash deposits stay within ``threshold`` each day but exceed it
+    over seven days.
+
+    Days above the threshold are reported anyway and don't count here. A window ends on
+    each remaining day with deposits and covers that day and the six before it.
+    """
+    days = (owned_cash_days(transactions, relationships)
+            .where((F.col("direction") == "CREDIT") & (F.col("cash_amount") <= threshold)))
+    week = (Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
+            .rangeBetween(-6, 0))
+    return (days.select("customer_id", F.col("transaction_date").alias("window_end"),
+                        F.sum("cash_amount").over(week).cast(MONEY).alias("cash_amount"),
+                        F.count(F.lit(1)).over(week).alias("day_count"),
+                        F.sum("transaction_count").over(week).alias("transaction_count"))
             .where(F.col("cash_amount") > threshold))
 
 

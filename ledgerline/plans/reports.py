@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
-from ledgerline.operators import amortization, balances, ownership, reports
+from ledgerline.operators import amortization, balances, dormancy, ownership, reports
 from ledgerline.operators.dedupe import collapse_copies
 from ledgerline.plans.warehouse import BankWarehouse
 from ledgerline.sources.tables import RawTables
@@ -178,3 +178,20 @@ def connected_customer_exposure(spark: SparkSession, data_dir: str,
     raw = RawTables(spark, data_dir)
     return ownership.connected_customer_exposure(raw.customer, raw.relationship, raw.account,
                                                  raw.loan, as_of)
+
+
+def snapshot_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance changes between snapshots that posted transactions don't explain."""
+    raw = RawTables(spark, data_dir)
+    return balances.snapshot_balance_breaks(raw["account_balance_snapshot"], raw.transaction)
+
+
+def structured_cash_deposits(spark: SparkSession, data_dir: str, threshold=10000) -> DataFrame:
+    """Customers who deposit more than ``threshold`` in cash over seven days, but not in one."""
+    raw = RawTables(spark, data_dir)
+    return ownership.structured_cash_deposits(raw.transaction, raw.relationship, threshold)
+
+
+def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts used again after 180 quiet days, with the amounts of their first 30 days."""
+    return dormancy.account_reactivations(RawTables(spark, data_dir).transaction)

@@ -3,7 +3,8 @@
 Extracts are UTF-8, comma separated, with one header line and optional double
 quotes (a doubled quote inside quotes is a literal quote). Compression is
 detected from the file extension. Columns bind by position to the declared
-schema; nothing is inferred.
+schema; no type is inferred. How an extract writes its dates, and whether line
+breaks stand inside its quotes, can be found out from all of its values.
 
 * An empty field, quoted or not, is NULL.
 * Ids are read as decimals and then made integers, because some writers emit
@@ -17,6 +18,8 @@ schema; nothing is inferred.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,10 @@ from ledgerline.sources.declared import TABLES, DeclaredTable
 CORRUPT = "_corrupt_record"
 _ID_READ_TYPE = T.DecimalType(38, 10)
 
+#: How extracts write dates. An extract that fits several is read by the first of them.
+DATE_FORMATS = ("yyyy-MM-dd", "dd-MMM-yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+TIME_OF_DAY = " HH:mm:ss[.SSSSSS]"
+
 
 def csv_read_schema(decl: DeclaredTable, n_columns: int | None = None) -> T.StructType:
     """Read schema of the first ``n_columns`` declared columns (all by
@@ -37,11 +44,14 @@ def csv_read_schema(decl: DeclaredTable, n_columns: int | None = None) -> T.Stru
 
 
 def csv_options(multi_line: bool = False, date_format: str | None = None,
-                timestamp_format: str | None = None) -> dict[str, str]:
+                timestamp_format: str | None = None, line_end: str | None = None
+                ) -> dict[str, str]:
     options = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "encoding": "UTF-8", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": CORRUPT, "multiLine": str(multi_line).lower(),
                "enforceSchema": "true", "columnPruning": "false"}
+    if line_end:  # else the parser makes all line ends inside quotes alike
+        options["lineSep"] = line_end
     if date_format:
         options["dateFormat"] = date_format
     if timestamp_format:
@@ -86,3 +96,48 @@ def read_typed_csv(spark: SparkSession, paths, table: str, multi_line: bool = Fa
     df = (spark.read.schema(csv_read_schema(decl, header_width(spark, paths)))
           .options(**csv_options(multi_line, date_format, timestamp_format)).csv(paths))
     return typed_extract(df, decl)
+
+
+def _by_file(rows: DataFrame, **measures) -> dict[str, dict]:
+    found = rows.groupBy("file").agg(*[c.alias(name) for name, c in measures.items()]).collect()
+    return {unquote(r.file): r.asDict() for r in found}
+
+
+def detect_options(spark: SparkSession, extracts: dict[str, list[str]],
+                   decl: DeclaredTable) -> dict[str, dict]:
+    """``csv_options`` arguments for each extract, given the files it consists of.
+
+    A quote that a line leaves open means line breaks inside fields; such files can't be
+    split among tasks, so others are not read that way. The date format is the one that
+    most of an extract's dates fit, so one value settles what others leave open, and a
+    few damaged ones don't change it. Only a row for each file comes to the driver.
+    """
+    files = [path for paths in extracts.values() for path in paths]
+    file = F.col("_metadata.file_path").alias("file")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = _by_file(spark.read.text(files).select(file, (quotes % 2 == 1).alias("open")),
+                     multi_line=F.bool_or("open"))
+    dated = [c for c, t in decl.columns if isinstance(t, (T.DateType, T.TimestampNTZType))]
+    text = T.StructType([T.StructField(c, T.StringType()) for c in decl.column_names])
+    fits = {}
+    for multi_line in (False, True):
+        alike = [f for f in files if lines.get(f, {}).get("multi_line", False) == multi_line]
+        if not alike:
+            continue
+        options = csv_options(multi_line) | {"columnPruning": "true"}
+        day = F.substring_index("value", " ", 1)
+        values = (spark.read.schema(text).options(**options).csv(alike)
+                  .select(file, F.explode(F.array(*dated)).alias("value")))
+        fits |= _by_file(values, **{
+            f: F.count(F.try_to_timestamp(day, F.lit(f))) for f in DATE_FORMATS})
+    chosen = {}
+    for extract, paths in extracts.items():
+        count = lambda f: sum(fits[path][f] for path in paths if path in fits)
+        date_format = max(DATE_FORMATS, key=count)
+        chosen[extract] = {"date_format": date_format,
+                           "timestamp_format": date_format + TIME_OF_DAY}
+        if any(lines.get(path, {}).get("multi_line") for path in paths):
+            header = spark.read.text(paths[0], lineSep="\n").first()
+            chosen[extract] |= {"multi_line": True,
+                                "line_end": "\r\n" if header.value.endswith("\r") else "\n"}
+    return chosen

@@ -75,24 +75,26 @@ def _read_extracts(spark: SparkSession, files: list[str], decl: DeclaredTable, f
                    csv_opts: dict) -> DataFrame:
     """All rows of ``files`` in declared columns, plus the corrupt-row mark.
 
-    Which audit columns are absent is decided for each extract by itself.
+    Which audit columns are absent is decided for each extract by itself, and so is the
+    format of CSV extracts unless ``csv_opts`` gives it.
     """
     extracts = defaultdict(list)
     for path in files:
         extracts[_extract_of(path, decl.name, fmt)].append(path)
+    detected = csv.detect_options(spark, extracts, decl) if fmt == "csv" and not csv_opts else {}
     alike = defaultdict(list)
-    for parts in extracts.values():
+    for extract, parts in extracts.items():
         if fmt == "csv":
             present = decl.column_names[:csv.header_width(spark, parts[:1])]
         else:
             present = spark.read.parquet(parts[0]).columns
-        alike[tuple(present)] += parts
+        alike[tuple(present), tuple(detected.get(extract, csv_opts).items())] += parts
     frames = []
-    for present, parts in alike.items():
+    for (present, options), parts in alike.items():
         if fmt == "csv":
             rows = csv.typed_extract(
                 spark.read.schema(csv.csv_read_schema(decl, len(present)))
-                .options(**csv.csv_options(**csv_opts)).csv(parts), decl)
+                .options(**csv.csv_options(**dict(options))).csv(parts), decl)
         else:
             rows = (spark.read.schema(decl.schema).parquet(*parts)
                     .withColumn(csv.CORRUPT, F.lit(None).cast("string")))
@@ -103,7 +105,7 @@ def _read_extracts(spark: SparkSession, files: list[str], decl: DeclaredTable, f
 
 def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str,
                decl: DeclaredTable, fmt: str = "parquet",
-               csv_opts: dict | None = None) -> tuple[int, int]:
+               csv_opts: dict | None = None, declared_rules: bool = True) -> tuple[int, int]:
     """Load one table's new files; returns the rows read and those in violation."""
     record = os.path.join(checkpoint_dir, decl.name, "loaded_files")
     taken = read_if_present(
@@ -114,8 +116,12 @@ def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_d
     if not files:
         return 0, 0
     rows = _read_extracts(spark, files, decl, fmt, csv_opts or {})
-    broken = violating_rows(rows, decl) | F.col(csv.CORRUPT).isNotNull()
-    read, bad = rows.agg(F.count(F.lit(1)), F.count_if(broken)).first()
+    broken = F.col(csv.CORRUPT).isNotNull()
+    if declared_rules:
+        broken |= violating_rows(rows, decl)
+    # The hash needs every column; a CSV value that nothing needs is not parsed.
+    read, bad, _ = rows.agg(F.count(F.lit(1)), F.count_if(broken),
+                            F.max(F.xxhash64(*decl.column_names))).first()
     if bad:
         return read, bad
     batch = f"load_batch={max((r.load_batch for r in known), default=-1) + 1}"
@@ -129,17 +135,19 @@ def load_table(spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_d
 
 def load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str,
                     checkpoint_dir: str, tables=tuple(TABLES), fmt: str = "parquet",
-                    **csv_opts) -> DataFrame:
+                    declared_rules: bool = True, **csv_opts) -> DataFrame:
     """Load every table's new extracts; one report row per table.
 
-    ``fmt`` is ``parquet`` or ``csv`` (``csv_opts``: ``multi_line``,
-    ``date_format``, ``timestamp_format``). A malformed CSV row (wrong field
-    count, unparseable value) is a violation like a broken declared rule.
+    ``fmt`` is ``parquet`` or ``csv`` (``csv_opts``: ``multi_line``, ``date_format``,
+    ``timestamp_format``; without any, each extract's format is found from its values).
+    A malformed CSV row (wrong field count, unparseable value) is a violation like a
+    broken declared rule; without ``declared_rules`` only malformed rows are.
     rows_read and violations describe the extracts that no earlier run has
     loaded; rows_loaded is what was appended (0 for a rejected table).
     """
     def load(name: str) -> tuple[int, int]:
-        return load_table(spark, landing_dir, raw_dir, checkpoint_dir, TABLES[name], fmt, csv_opts)
+        return load_table(spark, landing_dir, raw_dir, checkpoint_dir, TABLES[name], fmt, csv_opts,
+                          declared_rules)
 
     with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
         counts = list(pool.map(load, tables))
