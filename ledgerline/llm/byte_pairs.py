@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 import regex
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 CACHED_PIECES = 300_000
-CACHED_LENGTH = 48
+TOGETHER = 2 << 20  # characters of text encoded at once
 NEVER = 1 << 60
 
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
@@ -146,46 +148,90 @@ class PrefixEncoder:
         return [whole] if whole is not None else self.tokens(data, self.extend(data, [0]))
 
 
-class _Cached(dict):
-    """Results of ``encode`` as comma-joined ids; short keys stay in memory."""
+class _Memory(dict):
+    """Remembers results; of those not asked for lately, the oldest go first."""
 
-    def __init__(self, encode: Callable[[str], str]):
+    def __init__(self):
         super().__init__()
-        self.encode = encode
+        self.older: dict = {}
 
-    def __missing__(self, key: str) -> str:
-        ids = self.encode(key)
-        if len(key) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[key] = ids
-        return ids
+    def __missing__(self, key):
+        self[key] = found = self.older[key]
+        return found
+
+    def unknown(self, keys: Iterable) -> list:
+        return [key for key in set(keys).difference(self) if key not in self.older]
+
+    def turn_over(self) -> None:
+        if len(self) > CACHED_PIECES:
+            self.older = dict(self)
+            self.clear()
 
 
 class Codec:
     """Texts to comma-joined decimal token ids and back to bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        encoder, matches = PrefixEncoder(ranks), regex.compile(pattern).findall
-        pieces = _Cached(lambda piece: ",".join(map(str, encoder.encode(piece.encode("utf-8")))))
-        self._parts = _Cached(lambda part: ",".join(map(pieces.__getitem__, matches(part))))
+        self._encoder, self._matches = PrefixEncoder(ranks), regex.compile(pattern).findall
+        self._pieces, self._stretches = _Memory(), _Memory()
         self._tokens = {str(rank): token for token, rank in ranks.items()}
 
-    def encode(self, text: str) -> str:
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, str]:
+        """In sorted order, so that each piece goes on from the prefix that it shares
+        with the one before instead of starting again."""
+        encoder, found, before, lasts = self._encoder, {}, b"", [0]
+        for data, piece in sorted((piece.encode("utf-8"), piece) for piece in pieces):
+            whole = encoder.ranks.get(data)
+            if whole is None:
+                del lasts[len(os.path.commonprefix((before, data))) + 1:]
+                ids, before = encoder.tokens(data, encoder.extend(data, lasts)), data
+                found[piece] = ",".join(map(str, ids))
+            else:
+                found[piece] = str(whole)
+        return found
+
+    def _encode_stretches(self, stretches: list[str]) -> dict[str, str]:
+        pieces = list(map(self._matches, stretches))
+        known = self._pieces
+        known.update(self._encode_pieces(known.unknown(chain.from_iterable(pieces))))
+        return {stretch: ",".join(map(known.__getitem__, parts))
+                for stretch, parts in zip(stretches, pieces)}
+
+    def encode(self, texts: list[str]) -> list[str]:
         """A space between two other characters always starts a match, so the
         stretches from one such space to the next are encoded (and kept) whole."""
-        if not text:
-            return ""
-        stretches = text.split(" ")
-        if "" in stretches or " \n" in text or "\n " in text or OTHER_BLANKS(text):
-            stretches = BETWEEN.split(text)
-        return ",".join(map(self._parts.__getitem__,
-                            [stretches[0], *[" " + x for x in stretches[1:]]]))
+        cut, known = [_stretches(text) for text in texts], self._stretches
+        known.update(self._encode_stretches(known.unknown(chain.from_iterable(cut))))
+        encoded = [",".join(map(known.__getitem__, parts)) for parts in cut]
+        self._pieces.turn_over()
+        known.turn_over()
+        return encoded
 
     def decode(self, ids: list[str]) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
+def _stretches(text: str) -> list[str]:
+    if not text:
+        return []
+    first, *others = text.split(" ")
+    if "" in others or not first or " \n" in text or "\n " in text or OTHER_BLANKS(text):
+        first, *others = BETWEEN.split(text)
+    return [first, *[" " + other for other in others]]
+
+
+def _together(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of about ``TOGETHER`` characters; NULL counts as empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text or "")
+        size += len(group[-1])
+        if size > TOGETHER:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 _codecs: dict[int, Codec] = {}
 
 
@@ -207,7 +253,8 @@ def token_ids(documents: DataFrame, ranks: dict[bytes, int], text: Column,
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared, pattern)
         for texts in batches:
-            yield texts.map(lambda x: [int(i) for i in codec.encode(x or "").split(",") if i])
+            yield pd.Series([[int(i) for i in ids.split(",") if i]
+                             for group in _together(texts) for ids in codec.encode(group)])
 
     return encode(text)
 
@@ -225,8 +272,7 @@ def token_digests(documents: DataFrame, ranks: dict[bytes, int], text: Column,
         codec = _codec(shared, pattern)
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = codec.encode(text or "")
+            for ids in chain.from_iterable(map(codec.encode, _together(texts))):
                 parts = ids.split(",") if ids else []
                 rows.append((len(parts), hashlib.sha256(ids.encode()).hexdigest(),
                              hashlib.sha256(codec.decode(parts)).hexdigest()))
