@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
-from ledgerline.operators import amortization, balances, dormancy, ownership, reports
+from ledgerline.operators import (amortization, balances, dormancy, duplicates, ownership,
+                                  reports, retention)
 from ledgerline.operators.dedupe import collapse_copies
 from ledgerline.plans.warehouse import BankWarehouse
+from ledgerline.session import run_dir
 from ledgerline.sources.tables import RawTables
 
 
@@ -195,3 +200,23 @@ def structured_cash_deposits(spark: SparkSession, data_dir: str, threshold=10000
 def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts used again after 180 quiet days, with the amounts of their first 30 days."""
     return dormancy.account_reactivations(RawTables(spark, data_dir).transaction)
+
+
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People held under several customer numbers, in pairs and groups."""
+    return duplicates.duplicate_customers(RawTables(spark, data_dir).customer)
+
+
+def retained_customers(spark: SparkSession, data_dir: str, target_dir: str | None = None
+                       ) -> DataFrame:
+    """For any two calendar quarters, customers active in the first and in both.
+
+    The daily summaries are stored in ``target_dir`` as ``daily_customers``; other periods
+    can be compared from them with ``retention.retained_customers``.
+    """
+    raw = RawTables(spark, data_dir)
+    path = os.path.join(target_dir or run_dir(spark, "retained_customers"), "daily_customers")
+    retention.daily_summaries(raw.transaction, raw.relationship).write.parquet(path)
+    quarter = F.trunc("activity_date", "quarter")
+    return retention.retained_customers(spark.read.parquet(path), quarter).withColumnsRenamed(
+        {"first_period": "first_quarter", "later_period": "later_quarter"})

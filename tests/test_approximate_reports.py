@@ -55,3 +55,22 @@ def test_amount_quantile_ranks(spark):
             hi = sum(x <= v for x in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r, q)
+
+
+def test_retained_customers_of_any_two_quarters(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    active = {}
+    for quarter, customer in duckdb.sql(f"""
+            SELECT DISTINCT date_trunc('quarter', t.transaction_date)::date, r.customer_id
+            FROM '{data_dir}/account_transaction.parquet' t
+            JOIN '{data_dir}/customer_account_relationship.parquet' r USING (account_id)
+            WHERE r.active_flag AND upper(trim(t.transaction_status, ' ')) = 'POSTED'""").fetchall():
+        active.setdefault(quarter, set()).add(customer)
+    got = {(r.first_quarter, r.later_quarter): (r.first_customers, r.retained_customers)
+           for r in reports.retained_customers(spark, data_dir).collect()}
+    assert got.keys() == {(a, b) for a in active for b in active if a < b}
+    first = [abs(n - len(active[a])) / len(active[a]) for (a, _), (n, _) in got.items()]
+    both = [abs(n - len(active[a] & active[b])) / len(active[a] | active[b])
+            for (a, b), (_, n) in got.items()]
+    for errors in (first, both):
+        assert max(errors) <= 0.10 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
