@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_AS_OF
 from ledgerline.operators import (amortization, balances, dormancy, duplicates, ownership,
-                                  reports, retention)
+                                  reports, retention, transfers)
 from ledgerline.operators.dedupe import collapse_copies
 from ledgerline.plans.warehouse import BankWarehouse
 from ledgerline.session import run_dir
@@ -220,3 +220,9 @@ def retained_customers(spark: SparkSession, data_dir: str, target_dir: str | Non
     quarter = F.trunc("activity_date", "quarter")
     return retention.retained_customers(spark.read.parquet(path), quarter).withColumnsRenamed(
         {"first_period": "first_quarter", "later_period": "later_quarter"})
+
+
+def matched_internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits paired with the credits they arrived as in the customer's other accounts."""
+    raw = RawTables(spark, data_dir)
+    return transfers.matched_transfers(raw.transaction, raw.relationship)
