@@ -8,11 +8,11 @@ buckets only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from ledgerline.llm.textual import character_grams
 
 GRAM_SIZES = (2, 3)
 BUCKET_BITS = 14
-LETTER = re.compile(r"[^\W\d_]").search
+LETTER = regex.compile(r"\p{L}").search
 UNDETERMINED = "und"
 
 

@@ -1,16 +1,16 @@
 """Mixing sources to target weights by weighted fair queueing.
 
-Each source's documents stand in a shuffled queue, which starts again when it
-is used up. A document's virtual finish time is the number of words its source
-has sent by then over the words the source should send. Serving all queues in
-order of finish time keeps every source near its share at any moment. The
-targets add up to the budget, so cutting the merged order at the budget keeps
-what finishes by time 1.
+Each source's documents stand in a shuffled queue, which can be gone through a few
+times. A copy's virtual finish time is the number of words its source has sent by then
+over the source's weight; its own words count half, so that a long document comes neither
+too early nor too late. All copies are sorted by it, across all sources, and the mix
+ends where the words sent reach the budget. Up to any moment sources have thus sent
+words by weight, except those that had no more to send, whose share goes to the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import stored
@@ -60,7 +60,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
     ``weights`` holds (source, weight); without it the sources get 1, 2, 3 in
     turn. Returns doc_id, source, size, source_size, target, copies and finish,
     the virtual finish time of the first copy. A copy is taken if its middle
-    lies within the target, so a source misses it by half a document at most.
+    lies within the budget, so a source misses its target by half a document or so.
     NULL and empty texts have size 0 and are never taken; NULL is a source of
     its own. ``row`` names a column that tells rows apart whose doc_id is NULL or
     repeated; it is returned too. A queue is cut into stretches of its shuffled order, whose sums are
@@ -84,7 +84,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
 
     stretches = F.ceil(F.col("documents") / DOCUMENTS_PER_STRETCH)
     queued = (sized.join(sources.withColumnRenamed("source", "_source"),
-                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "weight")
+                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
               .withColumn("stretch", F.floor(
                   (F.col("ticket") / F.lit(2.0 ** 64) + 0.5) * stretches)))
     sent = Window.partitionBy("source").orderBy("stretch").rowsBetween(
@@ -98,11 +98,35 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None,
     placed = queued.withColumn("position", position).join(
         carried, F.col("source").eqNullSafe(F.col("_source"))
         & (F.col("stretch") == F.col("_stretch")))
-    end = F.col("carried") + F.col("position")
-    rounds = F.floor(F.try_divide(F.col("target") - end + F.col("size") / 2,
-                                  F.col("source_size"))) + 1
-    copies = F.when(F.col("size") == 0, 0).otherwise(
-        F.greatest(F.lit(0), F.least(F.lit(MAX_REPEATS), rounds))).cast("int")
+    middle = F.col("carried") + F.col("position") - F.col("size") / 2
+    placed = stored(placed.select(
+        "doc_id", "source", "size", "source_size", "target", "ticket", *own,
+        F.transform(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)), lambda n: F.struct(
+            ((middle + n * F.col("source_size")) / F.col("weight")).alias("finish"),
+            F.col("ticket").alias("ticket"))).alias("turns")), "mix-queues")
+    last = last_turn(placed.where("size > 0").select("size", F.inline("turns")),
+                     sources.agg(F.sum("source_size")).first()[0], budget_share)
+    taken = F.size(F.filter("turns", lambda turn: (turn["finish"] < last.finish) | (
+        (turn["finish"] == last.finish) & (turn["ticket"] <= last.ticket)))) if last else F.lit(0)
     return placed.select("doc_id", "source", "size", "source_size", "target",
-                         copies.alias("copies"), F.try_divide(end, F.col("target")).alias("finish"),
-                         *own)
+                         F.when(F.col("size") == 0, 0).otherwise(taken).cast("int").alias("copies"),
+                         F.col("turns")[0]["finish"].alias("finish"), *own)
+
+
+def last_turn(turns: DataFrame, words: int | None, budget_share: float) -> Row | None:
+    """The last (finish, ticket) within the budget, from (finish, ticket, size) rows.
+
+    They are sorted by range. Each range is summed up, and what the ranges before it hold
+    is carried into it, so no task sees more than its own range.
+    """
+    ranges = stored(turns.repartitionByRange("finish", "ticket")
+                    .withColumn("range", F.spark_partition_id()), "mix-order")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.groupBy("range").agg(F.sum("size").alias("words")).select(
+        "range", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("carried"))
+    inside = Window.partitionBy("range").orderBy("finish", "ticket").rowsBetween(
+        Window.unboundedPreceding, 0)
+    middle = F.col("carried") + F.col("sent") - F.col("size") / 2
+    return (ranges.withColumn("sent", F.sum("size").over(inside)).join(carried, "range")
+            .where(middle <= F.lit((words or 0) * budget_share))
+            .agg(F.max(F.struct("finish", "ticket")).alias("last")).first().last)

@@ -4,7 +4,8 @@ A table projects unit vectors on random Gaussian directions and cuts each line
 into equal steps; the steps name a vector's bucket. A query visits its own
 bucket and those that its near neighbours most likely fell into: buckets a step
 away, in order of the query's squared distance to the borders crossed. All
-vectors met in any table are reranked by exact cosine.
+vectors met in any table are reranked by exact cosine. A query that meets fewer
+than it wants, as in a small table, is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -104,7 +105,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, wanted: int = 5) ->
     """Each query's ``wanted`` nearest vectors found: query_id, rank, vec_id, score.
 
     Both tables come from ``usable_vectors``. A query never finds its own id;
-    equal cosines go to the smaller id. Of equal vectors only the smallest ids
+    equal cosines go to the smaller id. Where there are fewer other vectors, a query
+    gets them all. Of equal vectors only the smallest ids
     can be among the nearest, so the others are not hashed. Full buckets are cut
     into blocks, and every block of queries meets every block of vectors.
     """
@@ -126,10 +128,30 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, wanted: int = 5) ->
                                                         F.col(f"{other}_blocks") - 1)))
                 .select(*key, "held", "asked", "id", "vector"))
 
-    cells = [*key, "held", "asked"]
-    met = (placed(asked, "asked", "held").groupBy(cells)
-           .cogroup(placed(held, "held", "asked").groupBy(cells))
-           .applyInPandas(_closest(wanted), "query_id long, vec_id long, score double"))
+    cells, found = [*key, "held", "asked"], "query_id long, vec_id long, score double"
+    met = stored(placed(asked, "asked", "held").groupBy(cells)
+                 .cogroup(placed(held, "held", "asked").groupBy(cells))
+                 .applyInPandas(_closest(wanted), found).distinct(), "neighbours")
+    enough = met.groupBy("query_id").count().where(F.col("count") >= wanted)
+    lacking = stored(queries.join(enough, F.col("id") == F.col("query_id"), "left_anti"), "lacking")
+    if not lacking.isEmpty():
+        met = met.union(_compared_with_all(lacking, first, wanted, found)).distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.distinct().withColumn("rank", F.row_number().over(order))
+    return (met.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score"))
+
+
+def _compared_with_all(queries: DataFrame, vectors: DataFrame, wanted: int, found: str) -> DataFrame:
+    """The nearest of all vectors; every block of queries meets every block of vectors."""
+    blocks = {"asked": -(-queries.count() // BLOCK), "held": -(-vectors.count() // BLOCK) or 1}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            F.col("id").alias("id"), F.col("vector").alias("vector"), F.size("vector").alias("size"),
+            F.pmod(F.xxhash64("id"), F.lit(blocks[own])).alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other))
+
+    key = ["size", "asked", "held"]
+    return (dealt(queries, "asked", "held").groupBy(key)
+            .cogroup(dealt(vectors, "held", "asked").groupBy(key))
+            .applyInPandas(_closest(wanted), found))

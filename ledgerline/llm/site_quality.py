@@ -4,7 +4,7 @@ A text classifier judges each document by itself. Its probabilities are summed
 per host and per path below it. Hosts are shrunk towards the share of good
 text overall, and paths towards their host; how far depends on how much sites
 really differ, which is estimated from the same sums. A document's own
-evidence is left out of what its site says about it.
+evidence is left out of what its host and path say about it.
 """
 
 from __future__ import annotations
@@ -60,14 +60,16 @@ def site_quality(documents: DataFrame, model: QualityModel, host: Column,
     total = hosts.agg(F.sum("documents"), F.sum("good")).first()
     mean = total[1] / total[0] if total[0] else 0.5
     host_prior, path_prior = prior_strength(hosts, mean), prior_strength(paths, mean)
-    shrunk = hosts.select("host", ((F.col("good") + host_prior * mean)
-                                   / (F.col("documents") + host_prior)).alias("p_host"))
-    sites = paths.join(shrunk, "host")
+    sites = paths.join(hosts.select("host", F.col("documents").alias("host_documents"),
+                                    F.col("good").alias("host_good")), "host")
+    p_host = ((F.col("host_good") - F.col("p_text") + host_prior * mean)
+              / (F.col("host_documents") - 1 + host_prior))
     p_path = ((F.col("good") - F.col("p_text") + path_prior * F.col("p_host"))
               / (F.col("documents") - 1 + path_prior))
     quality = 1 / (1 + F.exp(-(_log_odds(F.col("p_text")) + _log_odds(F.col("p_path"))
                                - _log_odds(F.lit(mean)))))
-    return (scored.join(sites, ["host", "path"]).withColumn("p_path", p_path)
+    return (scored.join(sites, ["host", "path"])
+            .withColumn("p_host", p_host).withColumn("p_path", p_path)
             .withColumn("quality", quality)
             .select("doc_id", "p_text", "p_host", "p_path", "quality",
                     (F.col("quality") >= KEEP_PROBABILITY).alias("kept")))
