@@ -1,18 +1,21 @@
 """Toxicity of disguised text: decode it first, then score what it says.
 
-Spellings such as ``1d10t``, ``stuuupid`` or ``s c u m`` are read as noise on
-top of ordinary words. A character trigram model, counted over all texts, says
-which letters are likely; a Viterbi search through the lattice of letters that
-each character may stand for restores the word. The restored words and their
-beginnings are looked up in evidence learned from labelled documents.
+Spellings such as ``1d10t``, ``stuuupid``, ``s c u m`` or ``you.fool`` are read as
+noise on top of ordinary words. A character model, counted over all texts, says
+which letters are likely after the three before them; a Viterbi search through the
+lattice of readings that each character may have restores the words and the borders
+between them. The restored words and their beginnings are looked up in evidence
+learned from labelled documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from heapq import nlargest
 from zlib import crc32
 
 import numpy as np
@@ -29,89 +32,122 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SUBSTITUTED, DROPPED, IGNORED = -1.0, -1.5, -8.0
 
 SYMBOLS = 28  # 0: no letter, 1 to 26: a to z, 27: any other letter
+CONTEXTS = SYMBOLS ** 3  # the last three symbols, as one number
 LETTERS = np.array([0 if not chr(c).isalpha() else c - 96 if 97 <= c <= 122 else 27
                     for c in range(0x250)] + [27], dtype=np.int64)
+BEAM = 64  # readings of a word's beginning that are followed up
 
-SPACED = re.compile(r"(?<!\S)(?:\S[ .\-_*]){3,}\S(?!\S)")
-REPEATED = re.compile(r"(.)\1\1").search
-NOISE = re.compile(r"[0-9@$!|+*_.\-]").search
+SPACED = re.compile(r"(?<![^\s(\"'])(?:[^\s.\-_*][ .\-_*]){2,}[^\s.\-_*](?![^\s.,;:!?)\"'])")
+STRETCHED = re.compile(r"(.)\1{2,}")
+DISGUISED = re.compile(r"[ -@\[-`{-~]|([^\W\d_])\1").search
 EDGES = ".,;:!?\"'()[]{}"
 CACHED_WORDS = 500_000
 
 EVIDENCE = 4.0  # pseudo-documents at the labels' overall share
-MAX_FEATURES = 50_000
 MIN_WORDS_PER_BEGINNING = 3
 
 
-def symbol(letter: str) -> int:
-    return int(LETTERS[min(ord(letter), 0x250)])
-
-
-def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(SYMBOLS ** 3, dtype=np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            for start in range(0, len(text or ""), CHUNK):
-                piece = f" {text[start:start + CHUNK].lower()} ".encode("utf-32-le")
-                codes = LETTERS[np.minimum(np.frombuffer(piece, dtype=np.uint32), 0x250)]
-                counts += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:],
-                                      minlength=SYMBOLS ** 3)
+def _stretches(texts: Iterable[str | None]) -> Iterator[str]:
+    """All texts in order, joined by spaces, about CHUNK characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        for start in range(0, len(text or ""), CHUNK):
+            held.append(text[start:start + CHUNK])
+            size += len(held[-1])
+            if size >= CHUNK:
+                yield " ".join(held)
+                held, size = [], 0
+    yield " ".join(held)
+
+
+def _count_sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = np.zeros(CONTEXTS * SYMBOLS, dtype=np.int64)
+    for stretch in _stretches(text for batch in batches for text in batch["text"]):
+        points = np.frombuffer(f"   {stretch.lower()} ".encode("utf-32-le"), dtype=np.uint32)
+        codes = LETTERS[np.minimum(points, 0x250)]
+        places = ((codes[:-3] * SYMBOLS + codes[1:-2]) * SYMBOLS + codes[2:-1]) * SYMBOLS
+        counts += np.bincount(places + codes[3:], minlength=len(counts))
     seen = np.flatnonzero(counts)
-    yield pd.DataFrame({"trigram": seen, "n": counts[seen]})
+    yield pd.DataFrame({"sequence": seen, "n": counts[seen]})
 
 
 def fit_character_model(documents: DataFrame) -> np.ndarray:
-    """Log-probability of each symbol after the two before it, over all texts."""
-    rows = (documents.select("text").mapInPandas(_count_trigrams, "trigram int, n long")
-            .groupBy("trigram").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(SYMBOLS ** 3)
-    counts[rows["trigram"]] = rows["n"]
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    shorter = counts.sum(0) + 0.5
-    shorter /= shorter.sum(1, keepdims=True)
-    return np.log((counts + 10 * shorter) / (counts.sum(2, keepdims=True) + 10))
-
-
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest lower-case word behind ``word``.
-
-    Each character is kept, read as a letter it resembles, or dropped where it
-    repeats its neighbour or is no letter. States are the last two letters.
+    """Log-probability of each symbol after the three before it, over all texts.
+
+    The entry for a symbol stands at ``context * SYMBOLS + symbol``. Rare contexts
+    lean on shorter ones.
+    """
+    rows = (documents.select("text").mapInPandas(_count_sequences, "sequence int, n long")
+            .groupBy("sequence").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(CONTEXTS * SYMBOLS)
+    counts[rows["sequence"]] = rows["n"]
+    counts = counts.reshape((SYMBOLS,) * 4)
+    share = np.full(SYMBOLS, 1 / SYMBOLS)
+    for shorter in (counts.sum((0, 1, 2)), counts.sum((0, 1)), counts.sum(0), counts):
+        share = (shorter + 10 * share) / (shorter.sum(-1, keepdims=True) + 10)
+    return np.log(share).ravel()
+
+
+@lru_cache(maxsize=10_000)
+def readings(char: str, repeated: bool) -> list[tuple[str, int, float]]:
+    """What a character may stand for: a letter, a word border (a space) or nothing,
+    each with its symbol and log-weight."""
+    kept = char.isalpha() or char > "\x7f"
+    letters = [(char, 0.0)] if kept else [(x, SUBSTITUTED) for x in LOOKALIKES.get(char, "")]
+    found = [(x, int(LETTERS[min(ord(x), 0x250)]), weight) for x, weight in letters]
+    if not letters:
+        found.append((" ", 0, DROPPED))
+    if repeated or not kept:
+        found.append(("", 0, IGNORED if letters and not repeated else DROPPED))
+    return found
+
+
+def restore(word: str, model: memoryview) -> list[str]:
+    """The likeliest lower-case words behind ``word``, a word or a spelled-out run.
+
+    Each character is kept, read as a letter it resembles or as a word border, or
+    dropped where it repeats its neighbour or is no letter. Time grows with the
+    word's length, not faster.
     """
-    best = {("", ""): (0.0, "")}
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     before = ""
-    for char in word:
-        options = [(char, 0.0)] if char.isalpha() else []
-        options += [(letter, SUBSTITUTED) for letter in LOOKALIKES.get(char, "")]
-        if char == before or not char.isalpha():
-            ignored = char in LOOKALIKES and char != before
-            options.append(("", IGNORED if ignored else DROPPED))
-        following: dict[tuple[str, str], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            row = model[symbol(a) if a else 0, symbol(b) if b else 0]
-            for letter, weight in options:
-                state = (b, letter) if letter else (a, b)
-                total = score + weight + (row[symbol(letter)] if letter else 0.0)
+    for char in STRETCHED.sub(r"\1\1", word):
+        following: dict[int, tuple[float, tuple | None]] = {}
+        for context, (score, path) in best.items():
+            for letter, code, weight in readings(char, char == before):
+                total, state = score + weight, context
+                if letter:
+                    place = context * SYMBOLS + code
+                    total, state = total + model[place], place % CONTEXTS
                 if state not in following or total > following[state][0]:
-                    following[state] = (total, text + letter)
+                    following[state] = (total, (path, letter) if letter else path)
+        if len(following) > BEAM:
+            following = dict(nlargest(BEAM, following.items(), key=lambda item: item[1][0]))
         best, before = following, char
-    return max((score + model[symbol(a) if a else 0, symbol(b) if b else 0, 0], text)
-               for (a, b), (score, text) in best.items())[1]
+    _, (_, path) = max(best.items(), key=lambda item: item[1][0] + model[item[0] * SYMBOLS])
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters)).split()
 
 
-def plain_words(text: str, model: np.ndarray, cache: dict[str, str]) -> list[str]:
-    """Lower-case words with disguises removed; spelled-out words come last."""
+def plain_words(text: str, model: memoryview,
+                cache: dict[str, tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """Each word as it is written, then what it says without its disguise.
+
+    Spelled-out runs come last. Words of letters only, none of them doubled, have no
+    second reading.
+    """
     text = text.lower()
-    words = text.split()
-    words += [re.sub(r"[ .\-_*]", "", run[0]) for run in SPACED.finditer(text)]
     out = []
-    for word in words:
+    for word in [*text.split(), *(run[0] for run in SPACED.finditer(text))]:
         known = cache.get(word)
         if known is None:
-            known = word.strip(EDGES)
-            if len(word) <= 64 and (REPEATED(word) or NOISE(known)) and any(
-                    map(str.isalpha, word)):
-                known = restore(word.rstrip(".,;:?"), model)
+            bare = word.strip(EDGES)
+            known = (bare,)
+            if DISGUISED(bare) and any(map(str.isalpha, bare)):
+                known += tuple(restore(word.rstrip(".,;:?\"')"), model))
             if len(cache) >= CACHED_WORDS:
                 cache.clear()
             cache[word] = known
@@ -140,40 +176,48 @@ def fit_toxicity(documents: DataFrame, labelled: DataFrame, labels: DataFrame,
 
     A clue's toxic documents are counted by the words before it: contexts that
     copies of a document share count once. A beginning is a clue only if several
-    words have it. Without labels every text gets 0.
+    words have it, and its most frequent word, a clue by itself, doesn't count for
+    it. Without labels every text gets 0.
     """
     letters = fit_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(letters)
     sample = labelled_sample(labelled, labels, "toxic", rows).where("text != ''")
 
     def toxic_clues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, str] = {}
+        cache: dict[str, tuple[str, ...]] = {}
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = plain_words(text, shared.value, cache)
-                found = {(clue, crc32(before.encode()), crc32(word.encode())) for before, word
-                         in zip(["", *words], words) for clue in clues(word)}
+                words = plain_words(text, memoryview(shared.value), cache)
+                found = {(clue, crc32(before[0].encode()), crc32(word.encode()))
+                         for before, said in zip([("",), *words], words)
+                         for word in said for clue in clues(word)}
                 yield pd.DataFrame(found, columns=["clue", "context", "word"]
                                    ).assign(doc_id=doc_id)
 
+    whole = F.col("clue").startswith("=")
     counted = (sample.where("label = 1").select("doc_id", "text")
                .mapInPandas(toxic_clues, "clue string, context long, word long, doc_id long")
                .groupBy("clue", "context")
                .agg(F.min("doc_id").alias("doc_id"), F.min("word").alias("word"))
-               .groupBy("clue").agg(F.size(F.collect_set("doc_id")).alias("n"),
-                                    F.size(F.collect_set("word")).alias("words"))
-               .where("n > 1").where(F.col("clue").startswith("=")
-                                     | (F.col("words") >= MIN_WORDS_PER_BEGINNING))
-               .orderBy(F.desc("n"), "clue").limit(MAX_FEATURES).toPandas())
+               .groupBy("clue", "word").agg(F.collect_set("doc_id").alias("docs"))
+               .groupBy("clue").agg(F.array_sort(F.collect_list(
+                   F.struct(F.size("docs").alias("n"), "docs"))).alias("words"))
+               .where(whole | (F.size("words") >= MIN_WORDS_PER_BEGINNING))
+               .withColumn("words", F.when(whole, F.col("words")).otherwise(
+                   F.slice("words", F.lit(1), F.size("words") - 1)))
+               .select("clue", F.size(F.array_distinct(F.flatten("words.docs"))).alias("n"))
+               .where("n > 1")
+               .toPandas())
     candidates = documents.sparkSession.sparkContext.broadcast(set(counted["clue"]))
 
     def clean_clues(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict[str, str] = {}
+        cache: dict[str, tuple[str, ...]] = {}
         total: Counter[str] = Counter({"": 0})
         for batch in batches:
             for text in batch["text"]:
                 total[""] += 1
-                total.update({clue for word in set(plain_words(text, shared.value, cache))
+                said = set(plain_words(text, memoryview(shared.value), cache))
+                total.update({clue for words in said for word in words
                               for clue in clues(word)} & candidates.value)
         yield pd.DataFrame(total.items(), columns=["clue", "n"])
 
@@ -199,15 +243,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: Column) ->
         fitted, cache, known = shared.value, {}, {}
         floor = fitted.prior / 2
 
-        def evidence(word: str) -> float:
-            if word not in known:
+        letters = memoryview(fitted.letters)
+
+        def evidence(words: tuple[str, ...]) -> float:
+            if words not in known:
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                known[word] = max(fitted.shares.get(clue, floor) for clue in clues(word))
-            return known[word]
+                known[words] = max(fitted.shares.get(clue, floor)
+                                   for word in words for clue in clues(word))
+            return known[words]
 
         for texts in batches:
             yield texts.map(lambda x: max(
-                map(evidence, set(plain_words(x or "", fitted.letters, cache))), default=floor))
+                map(evidence, set(plain_words(x or "", letters, cache))), default=floor))
 
     return score(text)
