@@ -5,7 +5,8 @@ they find are labelled examples of credential formats. Per kind, the examples
 are put in a prefix tree of character classes, and states whose continuations
 agree statistically are merged into a probabilistic automaton. Every other run
 of characters that could hold a credential is scored by the automata; runs as
-likely as the examples themselves are reported too, as kind ``format``.
+likely as the examples themselves are reported too, as kind ``format``. Long plain
+numbers, such as those of cards, fit the format of hexadecimal keys and are among them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ KINDS = ("assign", "access", "hex", "format")
 MIN_ASSIGNED = 6
 
 EXAMPLES = 300  # labelled values per kind that an automaton is inferred from
+LEAST_LENGTH, PIECE = 16, 256  # longer values teach piece by piece
 CONFIDENCE = 0.05
 UNSEEN = 1e-4
 MARK = "[SECRET]"
@@ -147,8 +149,9 @@ class Automaton:
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = {(KINDS[kind], value) for text in batch["text"] if text
-                 for _, kind, _, value in base_spans(text)}
+        found = {(KINDS[kind], value[at:at + PIECE]) for text in batch["text"] if text
+                 for _, kind, _, value in base_spans(text)
+                 for at in range(0, len(value) - LEAST_LENGTH + 1, PIECE)}
         yield pd.DataFrame(sorted(found), columns=["kind", "value"])
 
 
@@ -157,11 +160,11 @@ def infer_formats(documents: DataFrame, examples: int = EXAMPLES) -> list[Automa
 
     All texts are searched. Of the different values of a kind that are long
     enough to be told from words, the ``examples`` with the smallest hashes are
-    used. Kinds without any get no automaton.
+    used; very long ones count as several, piece by piece. Kinds without any get no automaton.
     """
     order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     values = (documents.select("text").mapInPandas(_examples, "kind string, value string")
-              .where(F.length("value").between(16, 256)).distinct()
+              .where(F.length("value") >= LEAST_LENGTH).distinct()
               .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= examples).toPandas())
     return [Automaton(sorted(group)) for _, group in values.groupby("kind")["value"]]
@@ -170,15 +173,15 @@ def infer_formats(documents: DataFrame, examples: int = EXAMPLES) -> list[Automa
 def all_spans(text: str, formats: list[Automaton]) -> list[tuple[int, int, int, str]]:
     """The fixed patterns' spans, and runs beside them that fit a learned format."""
     spans = base_spans(text)
-    if not formats or all(len(word) < 16 or word.isalpha() for word in text.split()):
+    if not formats or all(len(word) < LEAST_LENGTH for word in text.split()):
         return spans
-    taken = [(start, end) for start, _, end, _ in spans]
+    taken, at = list(spans), 0
     for run in CANDIDATE.finditer(text):
-        value = run[0]
-        if (any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                and not any(start < run.end() and run.start() < end for start, end in taken)
-                and any(f.likelihood(value) >= f.least for f in formats)):
-            spans.append((run.start(), 3, run.end(), value))
+        while at < len(taken) and taken[at][2] <= run.start():
+            at += 1
+        beside = at == len(taken) or taken[at][0] >= run.end()
+        if beside and any(f.likelihood(run[0]) >= f.least for f in formats):
+            spans.append((run.start(), 3, run.end(), run[0]))
     return sorted(spans)
 
 
