@@ -1,11 +1,12 @@
-"""What monthly loan snapshots say: moves between delinquency buckets, and each
-loan's dated history."""
+"""What monthly loan snapshots say: moves between delinquency buckets, where they
+lead, and each loan's dated history."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -48,6 +49,51 @@ def delinquency_transitions(snapshots: DataFrame) -> DataFrame:
     return moves.withColumn("roll_rate", F.col("loan_count") / F.sum("loan_count").over(start))
 
 
+#: Where a loan can stand: in a delinquency bucket, or closed.
+CLOSED = ("PAID_OFF", "CHARGED_OFF")
+STATES = ("CURRENT", "1_29_DAYS", "30_59_DAYS", "60_89_DAYS", "90_PLUS_DAYS", "UNKNOWN", *CLOSED)
+
+
+def forecast_delinquency(snapshots: DataFrame, months: int = 12) -> DataFrame:
+    """Principal expected in each state over the ``months`` after the latest month.
+
+    Each month, principal moves between states at the rates of the last 12 months,
+    weighted by principal; a state that held none keeps what it has. Only sums per
+    pair of states, 64 at most, leave the cluster. No snapshots, no forecast.
+    """
+    status = clean_code(F.col("loan_status"))
+    after = lambda column: F.lead(column).over(in_time())
+    monthly = (
+        monthly_snapshots(snapshots)
+        .withColumn("state", F.when(status.isin(*CLOSED), status)
+                    .otherwise(delinquency_bucket(F.col("days_past_due"))))
+        .withColumns({"next_state": after("state"), "next_month": after("snapshot_month")}))
+    base = snapshots.agg(F.trunc(F.max("snapshot_date"), "month")).first()[0]
+    is_base = F.col("snapshot_month") == F.lit(base)
+    moved = ((F.col("next_month") == F.add_months("snapshot_month", 1))
+             & (F.col("next_month") > F.add_months(F.lit(base), -12)))
+    sums = (monthly.where(is_base | moved)
+            .groupBy("state", F.when(~is_base, F.col("next_state")).alias("next_state"))
+            .agg(F.sum("current_principal_balance").cast("double").alias("principal")).collect())
+    rates, held = np.zeros((len(STATES), len(STATES))), np.zeros(len(STATES))
+    for row in sums:
+        state = STATES.index(row.state)
+        if row.next_state is None:
+            held[state] = row.principal or 0
+        else:
+            rates[state, STATES.index(row.next_state)] = row.principal or 0
+    totals = rates.sum(1, keepdims=True)
+    rates = np.where(totals == 0, np.eye(len(STATES)), rates / np.where(totals == 0, 1, totals))
+    rows = []
+    for month in range(1, months + 1 if sums else 1):
+        held = held @ rates
+        rows += [(base, month, *pair) for pair in zip(STATES, held.tolist())]
+    return (snapshots.sparkSession
+            .createDataFrame(rows, "base date, month int, state string, expected_principal double")
+            .select(F.add_months("base", F.col("month")).alias("forecast_month"), "state",
+                    "expected_principal"))
+
+
 def loan_versions(snapshots: DataFrame) -> DataFrame:
     """Unbroken runs of the same status and delinquency bucket, as dated rows."""
     state = F.struct("loan_status", "delinquency_bucket")

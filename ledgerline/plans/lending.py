@@ -41,6 +41,11 @@ def loan_delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFram
     return loan_snapshots.delinquency_transitions(RawTables(spark, data_dir)["loan_snapshot"])
 
 
+def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal expected in each delinquency state over the next 12 months."""
+    return loan_snapshots.forecast_delinquency(RawTables(spark, data_dir)["loan_snapshot"])
+
+
 def loan_history(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Each loan's dated versions, stored in ``target_dir`` and extended there
     by the snapshots that earlier runs have not seen."""
