@@ -76,11 +76,15 @@ def with_parent_flag(df: DataFrame, column: str, parent_keys: DataFrame,
     one-column frame). Rows with a NULL value get NULL.
 
     Only the values without a parent, found from the different values, are
-    joined back to the rows: a few keys, however busy any one value is.
+    joined back to the rows: a few keys, however busy any one value is. Rows without
+    a value match none of them, and are spread over the tasks by their first column.
     """
     missing = (missing_values(df, column, parent_keys, parent_keys.columns[0])
-               .select(column, F.lit(False).alias(flag_name)))
-    return (df.join(missing, column, "left")
+               .select(column, F.lit(False).alias(flag_name), F.xxhash64(column).alias("_apart")))
+    apart = F.xxhash64(column)
+    apart = F.when(F.col(column).isNull(), F.xxhash64(df.columns[0])).otherwise(apart)
+    return (df.withColumn("_apart", apart).join(missing, [column, "_apart"], "left")
+            .select(*df.columns, flag_name)
             .withColumn(flag_name, F.when(F.col(column).isNotNull(),
                                           F.coalesce(F.col(flag_name), F.lit(True)))))
 
