@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from ledgerline.operators import checks
+from pyspark.sql import functions as F
+
+from ledgerline.operators import checks, rules
 from ledgerline.sources import loading
 from ledgerline.sources.declared import TABLES
 from ledgerline.sources.tables import read_table
@@ -55,3 +57,22 @@ def test_enforce_schema_fails_on_a_violating_row(spark):
                                        "state_code": "NYC"}])
     with pytest.raises(PySparkException, match="state_code too_long"):
         checks.enforce_schema(bad, "branch").collect()
+
+
+def test_rows_without_a_parent_value_are_spread(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(400).withColumn("parent", F.when(F.col("id") % 100 == 0, F.col("id")))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        flagged = (rules.with_parent_flag(rows, "parent", spark.range(150).toDF("parent_id"), "known")
+                   .withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.id: r.known for r in flagged if r.parent is not None} == {
+        0: True, 100: True, 200: False, 300: False}
+    alone = [r.task for r in flagged if r.parent is None]
+    assert len(alone) == 396 and all(r.known is None for r in flagged if r.parent is None)
+    assert max(map(alone.count, set(alone))) < 200
