@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.classify import delinquency_bucket
 from ledgerline.functions.logic import clean_code, nz
 from ledgerline.operators.loan_snapshots import in_time, monthly_snapshots
+from ledgerline.session import stored
 
 MONTHS_AHEAD = 3
 INPUTS = ("status", "bucket", "late_share", "recently_late", "interest_rate", "term_years")
@@ -33,11 +34,17 @@ def risk_inputs(snapshots: DataFrame, loans: DataFrame) -> DataFrame:
     return months.join(terms, "loan_id", "left").fillna(0.0, ["interest_rate", "term_years"])
 
 
-def fit_risk(inputs: DataFrame) -> PipelineModel:
-    """Learn from every month whose outcome ``inputs`` hold too."""
+def known_outcomes(inputs: DataFrame) -> DataFrame:
+    """The months whose outcome ``inputs`` hold too, with it as ``late_ahead``. Both
+    sides of the join grow with the snapshots, so neither is broadcast."""
     outcome = inputs.select("loan_id", F.add_months("snapshot_month", -MONTHS_AHEAD)
                             .alias("snapshot_month"), F.col("late").alias("late_ahead"))
-    known = inputs.join(outcome, ["loan_id", "snapshot_month"])
+    return inputs.join(outcome.hint("merge"), ["loan_id", "snapshot_month"])
+
+
+def fit_risk(inputs: DataFrame) -> PipelineModel:
+    """Learn from the months with a known outcome, stored as they are read many times."""
+    known = stored(known_outcomes(inputs), "loan_risk_known")
     formula = RFormula(formula="late_ahead ~ " + " + ".join(INPUTS), handleInvalid="keep")
     return Pipeline(stages=[formula, LogisticRegression(regParam=1e-4)]).fit(known)
 

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from ledgerline.operators.loan_risk import known_outcomes
 from ledgerline.operators.loan_snapshots import monthly_snapshots
 from ledgerline.plans.lending import loan_delinquency_risk
 from ledgerline.sources.tables import read_table
@@ -40,3 +41,11 @@ def test_every_loan_of_the_month_is_scored(spark):
              .where(F.date_format("snapshot_date", "yyyy-MM") == "2026-03")
              .select("loan_id").distinct().count())
     assert scores.where(F.col("risk").between(0, 1)).count() == scores.count() == loans
+
+
+def test_outcomes_are_not_gathered_on_the_driver(spark):
+    months = spark.sql("""SELECT 1L AS loan_id, CAST(m = 4 AS DOUBLE) AS late,
+        add_months(DATE'2025-01-01', m) AS snapshot_month FROM VALUES (0), (1), (3), (4) AS t(m)""")
+    known = known_outcomes(months)
+    assert "Broadcast" not in known._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.snapshot_month.month, r.late_ahead) for r in known.collect()) == [(1, 0.0), (2, 1.0)]
