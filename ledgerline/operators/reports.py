@@ -52,6 +52,15 @@ def distinct_transactions(fct_txn: DataFrame) -> DataFrame:
     return fct_txn.distinct()
 
 
+def _of_known_accounts(sums: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``sums`` whose account is ``known``.
+
+    An inner join with different accounts, because Spark moves a semi join below the
+    aggregation that made the sums: every transaction would then meet the accounts.
+    """
+    return sums.join(known.select("account_id").distinct(), "account_id")
+
+
 def account_monthly_flows(txn: DataFrame, known: DataFrame) -> DataFrame:
     """Posted flows per account and month over transactions with their
     measures (``txn``), for the ``known`` accounts.
@@ -69,7 +78,7 @@ def account_monthly_flows(txn: DataFrame, known: DataFrame) -> DataFrame:
         _money_sum("signed_amount").alias("net_amount"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
-    return flows.join(known, "account_id", "left_semi")
+    return _of_known_accounts(flows, known)
 
 
 def branch_activity_summary(int_txn: DataFrame) -> DataFrame:
@@ -168,10 +177,10 @@ def top_merchants_by_spend(txn: DataFrame, known: DataFrame, top_n: int = 10) ->
                        & (F.col("debit_credit_indicator") == "DEBIT"))
         .select("transaction_id", "transaction_year", "merchant_name", "account_id",
                 "debit_amount"))
-    merchants = (spend.withColumn("merchant", F.upper(trim_spaces(F.col("merchant_name"))))
-                 .groupBy("transaction_year", "merchant", "account_id").agg(
-                     _money_sum("debit_amount").alias("spend"), F.count(F.lit(1)).alias("n"))
-                 .join(known, "account_id", "left_semi")
+    by_account = (spend.withColumn("merchant", F.upper(trim_spaces(F.col("merchant_name"))))
+                  .groupBy("transaction_year", "merchant", "account_id").agg(
+                      _money_sum("debit_amount").alias("spend"), F.count(F.lit(1)).alias("n")))
+    merchants = (_of_known_accounts(by_account, known)
                  .groupBy("transaction_year", "merchant").agg(
                      _money_sum("spend").alias("total_spend"),
                      F.sum("n").alias("transaction_count"),
