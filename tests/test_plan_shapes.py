@@ -56,3 +56,12 @@ def test_busy_accounts_are_summed_before_any_join(spark, name):
     for scan in [i for i in range(len(plan)) if plan.startswith("account_transaction.parquet", i)]:
         join = plan.rfind("SortMergeJoin", 0, scan)
         assert join >= 0 and "HashAggregate" in plan[join:scan]
+
+
+@pytest.mark.parametrize("name", ["account_monthly_flows", "top_merchants_by_spend",
+                                  "customer_transaction_activity"])
+def test_small_account_tables_dont_draw_joins_below_the_sums(spark, name):
+    plan = plan_text(getattr(reports, name)(spark, os.path.join(data_root(), "sf0.01")))
+    scan = plan.index("account_transaction.parquet")
+    join = plan.rfind("BroadcastHashJoin", 0, scan)
+    assert join >= 0 and "HashAggregate" in plan[join:scan]
