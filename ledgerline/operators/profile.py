@@ -21,14 +21,16 @@ def profile_table(rows: DataFrame, name: str) -> DataFrame:
         return function(F.col(field.name)).cast(time) if dated else F.lit(None).cast(time)
 
     columns = rows.agg(F.array(*[F.struct(
-        F.lit(field.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
-        F.count(field.name).alias("filled_count"), bound(F.min, field).alias("earliest"),
-        bound(F.max, field).alias("latest")) for field in rows.schema]).alias("columns"))
+        F.lit(place).alias("place"), F.lit(field.name).alias("column_name"),
+        F.count(F.lit(1)).alias("row_count"), F.count(field.name).alias("filled_count"),
+        bound(F.min, field).alias("earliest"), bound(F.max, field).alias("latest"))
+        for place, field in enumerate(rows.schema)]).alias("columns"))
     values = (rows.select(F.explode(F.array(*[F.struct(
-        F.lit(field.name).alias("column_name"), F.col(field.name).cast("string").alias("value"))
-        for field in rows.schema])).alias("pair")).select("pair.*").where("value is not null")
-        .distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
-    return (columns.select(F.inline("columns")).join(values, "column_name", "left")
+        F.lit(place).alias("place"), F.col(field.name).cast("string").alias("value"))
+        for place, field in enumerate(rows.schema)])).alias("pair")).select("pair.*")
+        .where("value is not null")
+        .distinct().groupBy("place").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (columns.select(F.inline("columns")).join(values, "place", "left")
             .select(F.lit(name).alias("table_name"), "column_name", "row_count", "filled_count",
                     F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
                     "earliest", "latest"))

@@ -125,11 +125,14 @@ def detect_options(spark: SparkSession, extracts: dict[str, list[str]],
         if not alike:
             continue
         options = csv_options(multi_line) | {"columnPruning": "true"}
-        day = F.substring_index("value", " ", 1)
-        values = (spark.read.schema(text).options(**options).csv(alike)
-                  .select(file, F.explode(F.array(*dated)).alias("value")))
-        fits |= _by_file(values, **{
-            f: F.count(F.try_to_timestamp(day, F.lit(f))) for f in DATE_FORMATS})
+        # Extracts hold few different days, so each is parsed once and weighed by its rows.
+        days = (spark.read.schema(text).options(**options).csv(alike)
+                .select(file, F.explode(F.array(*dated)).alias("value"))
+                .groupBy("file", F.substring_index("value", " ", 1).alias("day"))
+                .agg(F.count(F.lit(1)).alias("rows")))
+        fits |= _by_file(days, **{
+            f: F.coalesce(F.sum(F.when(F.try_to_timestamp("day", F.lit(f)).isNotNull(),
+                                       F.col("rows"))), F.lit(0)) for f in DATE_FORMATS})
     chosen = {}
     for extract, paths in extracts.items():
         count = lambda f: sum(fits[path][f] for path in paths if path in fits)

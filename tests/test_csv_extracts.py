@@ -8,6 +8,7 @@ import gzip
 import pytest
 
 from ledgerline.plans.ingest import load_csv_extracts
+from ledgerline.sources import csv
 from ledgerline.sources.tables import read_table
 
 HEADER = ("branch_id,branch_code,branch_name,region_name,address_line_1,city,state_code,"
@@ -70,3 +71,17 @@ def test_malformed_lines_fail_and_nothing_is_loaded(spark, tmp_path, line):
     with pytest.raises(ValueError, match="branch"):
         _load(spark, tmp_path)
     assert not (tmp_path / "raw").exists()
+
+
+def test_a_date_is_parsed_once_however_many_rows_have_it(spark, tmp_path, monkeypatch):
+    _land(tmp_path / "landing", "branch.csv", *[_branch(i, "07/18/2026") for i in range(500)])
+    parsed, by_file = [], csv._by_file
+
+    def counted(rows, **measures):
+        parsed.append(rows.count())
+        return by_file(rows, **measures)
+
+    monkeypatch.setattr(csv, "_by_file", counted)
+    _, profile = _load(spark, tmp_path)
+    assert parsed[-1] == 2  # the date, and the empty fields
+    assert profile["open_date"].latest == dt.datetime(2026, 7, 18)
