@@ -46,7 +46,9 @@ def read_feed(spark: SparkSession, landing_dir: str, table: str,
 
 def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, partition: str,
            trigger: str | None, name: str) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
+    # Each task sorts its rows by the partition column to write them. Adaptive execution
+    # splits large partitions first, so that no task sorts a whole landed file.
+    writer = (df.hint("rebalance", partition).writeStream.format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
               .partitionBy(partition).queryName(name))
     writer = (writer.trigger(availableNow=True) if trigger is None

@@ -73,3 +73,16 @@ def test_facts_and_daily_flows_are_exactly_once(spark):
         (9, day1): (D("1.00"), D("0.00"), D("1.00"), 1),
         (2, day2): (D("3.00"), D("0.00"), D("3.00"), 1),
     }
+
+
+def test_a_year_is_gathered_from_all_landed_files_before_it_is_written(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    lookups, landing = os.path.join(base, "lookups"), os.path.join(base, "landing")
+    _lookups(spark, lookups)
+    for n in range(1, 5):
+        (raw_frame(spark, "account_transaction", [_txn(n, 1, dt.date(2026, 7, n), "1.00")])
+         .coalesce(1).write.parquet(os.path.join(landing, f"account_transaction.parquet.{n}")))
+    out = os.path.join(base, "out")
+    assert facts.stream_transaction_facts(spark, landing, lookups, out).count() == 4
+    year = os.path.join(out, "fct_account_transaction", "transaction_year=2026")
+    assert len([f for f in os.listdir(year) if f.endswith(".parquet")]) == 1
