@@ -132,26 +132,31 @@ def split_rows(raw: dict[str, DataFrame], labels: DataFrame,
     rows checked and quarantined per table.
 
     ``rows/<table>`` is partitioned by ``row_state``: ``valid`` rows, and
-    ``quarantined`` ones with their failed rules. Each table is split in one
-    pass, with its counts observed while writing.
+    ``quarantined`` ones with their failed rules. Each part is written on its own,
+    because Spark sorts all rows of a task to write several parts at once.
     """
-    def split(name: str):
+    def store(name: str, state: str):
         decl = TABLES[name]
 
-        def job() -> tuple[int, int]:
+        def job() -> int:
             bad = (labels.filter((F.col("table_name") == name) & F.col("quarantined"))
                    .select(F.col("record_id").alias(decl.key), "failed_rules"))
-            counts = Observation()
-            held = F.col("failed_rules").isNotNull()
-            (raw[name].join(bad, decl.key, "left")
-             .withColumn("row_state", F.when(held, "quarantined").otherwise("valid"))
-             .observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(held).alias("held"))
-             .write.mode("overwrite").partitionBy("row_state")
-             .parquet(os.path.join(target, "rows", name)))
-            return counts.get["rows"], counts.get["held"]
+            if state == "quarantined":
+                rows = raw[name].join(bad, decl.key)
+            else:
+                rows = (raw[name].join(bad, decl.key, "left_anti")
+                        .withColumn("failed_rules", F.lit(None).cast("array<string>")))
+            count = Observation()
+            (rows.observe(count, F.count(F.lit(1)).alias("rows"))
+             .write.mode("overwrite")
+             .parquet(os.path.join(target, "rows", name, f"row_state={state}")))
+            return count.get["rows"]
         return job
 
-    return run_together({name: split(name) for name in TABLES})
+    written = run_together({(name, state): store(name, state)
+                            for name in TABLES for state in ("valid", "quarantined")})
+    held = {name: written[name, "quarantined"] for name in TABLES}
+    return {name: (written[name, "valid"] + held[name], held[name]) for name in TABLES}
 
 
 def quality_rules_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

@@ -13,6 +13,7 @@ import pytest
 
 from ledgerline.plans import quality
 from ledgerline.sources import loading
+from ledgerline.sources.declared import TABLES
 from ledgerline.streaming import daily_flows
 from tests.conftest import data_root
 from tests.rows import raw_frame
@@ -115,3 +116,17 @@ def test_quarantined_rows_are_stored_apart(spark):
     assert stored == {key for key in held if key[0] == "account"} and stored
     valid = {("account", r.account_id) for r in rows.where("row_state = 'valid'").collect()}
     assert valid and not valid & held
+
+
+def test_both_parts_are_stored_when_no_row_is_quarantined(spark):
+    """Each part has a write of its own, so none needs its rows sorted by part."""
+    raw = {name: raw_frame(spark, name, []) for name in TABLES}
+    raw["branch"] = raw_frame(spark, "branch", [{"branch_id": 1}, {"branch_id": 2}])
+    labels = spark.createDataFrame([], "table_name string, record_id bigint, "
+                                       "failed_rules array<string>, quarantined boolean")
+    base = tempfile.mkdtemp(prefix="run-")
+    assert quality.split_rows(raw, labels, base)["branch"] == (2, 0)
+    parts = [spark.read.parquet(os.path.join(base, "rows", "branch", f"row_state={state}"))
+             for state in ("valid", "quarantined")]
+    assert [part.count() for part in parts] == [2, 0]
+    assert parts[0].columns == parts[1].columns
